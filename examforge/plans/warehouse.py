@@ -40,6 +40,10 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def write_dataset(self, name: str, make) -> DataFrame:
+        """Write (once per input build) and read back a dataset derived from the raw tables."""
+        return self._dataset(name, make)
+
     def _dataset(self, name: str, make) -> DataFrame:
         if name not in self._made:
             self._made[name] = self.datasets.materialize(name, self.build, make)
