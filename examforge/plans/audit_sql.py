@@ -174,3 +174,51 @@ SELECT Ano, Nome_Var, Valor, list_sort(list(DISTINCT Desc_Valor) FILTER (WHERE D
 FROM kept_entries
 GROUP BY workbook, Ano, Nome_Var, Valor
 HAVING count(DISTINCT Desc_Valor) > 1""")
+
+
+def _too_long(table: str, key: str, col: str, expr: str, width: int, source: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key, '{col}' AS column_name, "
+            f"{expr} AS value, 'too_long' AS reason FROM {source} WHERE length({expr}) > {width}")
+
+
+def _not_numeric(table: str, key: str, col: str, expr: str, cast: str, source: str) -> str:
+    return (f"SELECT '{table}', CAST({key} AS VARCHAR), '{col}', {expr}, 'not_numeric' FROM {source} "
+            f"WHERE {expr} IS NOT NULL AND {expr} != '' AND {cast} IS NULL")
+
+
+def _star_type_union() -> str:
+    school = "key_map k JOIN dim_school d USING (ID_Escola)"
+    parts = [_too_long("dim_school", "ID_Escola", c, c, w, school) for c, w in [
+        ("Tipo_Escola", 13), ("Tipo_Ensino", 43), ("Nome_Municipio", 150), ("Sigla_UF", 2),
+        ("Dep_Adm", 9), ("Localizacao", 6), ("Situacao_Funcionamento", 34)]]
+    parts.append(_not_numeric("dim_school", "ID_Escola", "Codigo_Municipio", "CO_MUNICIPIO_ESC",
+                              "TRY_CAST(CO_MUNICIPIO_ESC AS INTEGER)", school))
+    parts.append(_not_numeric("dim_school", "ID_Escola", "Codigo_UF", "CO_UF_ESC",
+                              "TRY_CAST(CO_UF_ESC AS SMALLINT)", school))
+    for table, var, id_col, label_col, width in [
+            ("dim_ethnicity", "TP_COR_RACA", "ID_Cor_Raca", "Cor_Raca", 13),
+            ("dim_attendance", "TP_PRESENCA_CN", "ID_Presenca", "Descricao_Presenca", 18),
+            ("dim_essay_status", "TP_STATUS_REDACAO", "ID_Status_Redacao", "Status_Redacao", 31)]:
+        src = (f"(SELECT Valor, first(Desc_Valor ORDER BY Ano DESC) AS label FROM codebook "
+               f"WHERE Nome_Var = '{var}' GROUP BY Valor)")
+        parts.append(_not_numeric(table, "Valor", id_col, "Valor", "TRY_CAST(Valor AS SMALLINT)", src))
+        parts.append(_too_long(table, "Valor", label_col, "label", width, src))
+    key = "concat_ws('|', NU_INSCRICAO, NU_ANO)"
+    parts.append(_too_long("fact_exam", key, "Numero_Inscricao", "NU_INSCRICAO", 12, "registrations"))
+    parts.append(_too_long("fact_exam", key, "Sexo", "TP_SEXO", 1, "registrations"))
+    for col, raw in [("Ano", "NU_ANO"), ("ID_Cor_Raca", "TP_COR_RACA"),
+                     ("ID_Status_Redacao", "TP_STATUS_REDACAO"),
+                     ("Presenca_Natureza", "TP_PRESENCA_CN"), ("Presenca_Humanas", "TP_PRESENCA_CH"),
+                     ("Presenca_Linguagens", "TP_PRESENCA_LC"),
+                     ("Presenca_Matematica", "TP_PRESENCA_MT")]:
+        parts.append(_not_numeric("fact_exam", key, col, raw, f"TRY_CAST({raw} AS SMALLINT)",
+                                  "registrations"))
+    for col, raw in [("Nota_Natureza", "NU_NOTA_CN"), ("Nota_Humanas", "NU_NOTA_CH"),
+                     ("Nota_Linguagens", "NU_NOTA_LC"), ("Nota_Matematica", "NU_NOTA_MT"),
+                     ("Nota_Redacao", "NU_NOTA_REDACAO")]:
+        parts.append(_not_numeric("fact_exam", key, col, raw,
+                                  f"TRY_CAST(replace({raw}, ',', '.') AS DECIMAL(5,1))", "registrations"))
+    return "\nUNION ALL\n".join(parts)
+
+
+STAR_TYPE_VALIDATION_SQL = with_star(_star_type_union())
