@@ -14,7 +14,9 @@ Plan shape at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examforge import spec
@@ -89,14 +91,13 @@ def lookup_dimension(codebook: DataFrame, variable: str, id_col: str, label_col:
         to_code("Valor", "smallint").alias(id_col), F.col("Desc_Valor").alias(label_col))
 
 
-def fact_exam(registrations: DataFrame, key_map: DataFrame) -> DataFrame:
-    """The typed exam fact, one row per registration, with its school key.
+def typed_fact(keyed: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Type registrations that already carry ``ID_Escola`` into fact rows (one projection).
 
     Scores become DECIMAL(5,1) with ',' read as decimal mark and NULL or unreadable as 0;
     codes become small integers (NULL when not integer); the flag and the mean follow the
     cleaning rules on the zero-filled score text.
     """
-    keyed = join_on_key_map(registrations, key_map, spec.SCHOOL_KEY, "ID_Escola")
     scores = [
         F.coalesce(parse_score_decimal(f"NU_NOTA_{raw}"), F.lit(0).cast("decimal(5,1)"))
         .alias(f"Nota_{fact}")
@@ -115,4 +116,11 @@ def fact_exam(registrations: DataFrame, key_map: DataFrame) -> DataFrame:
         absence_flag().alias("Flag_Falta"),
         to_code(spec.ESSAY_STATUS).alias("ID_Status_Redacao"),
         mean_score().alias("Nota_Media"),
+        *extra,
     )
+
+
+def fact_exam(registrations: DataFrame, key_map: DataFrame) -> DataFrame:
+    """The typed exam fact, one row per registration, with its school key from the
+    written key map (no row is lost: NULL and '' match)."""
+    return typed_fact(join_on_key_map(registrations, key_map, spec.SCHOOL_KEY, "ID_Escola"))
