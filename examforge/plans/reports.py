@@ -17,7 +17,10 @@ from examforge.operators.aggregates import absence_percentage, count_rows, count
 from examforge.operators.joins import join_dimension, rows_at_max
 from examforge.plans.warehouse import Warehouse
 
-NOT_ABSENT = ~F.col("Flag_Falta")  # false only; true and NULL flags are left out
+
+def not_absent() -> F.Column:
+    """Rows whose absence flag is false; true and NULL flags are left out."""
+    return ~F.col("Flag_Falta")
 
 
 def _present_in(fact_subject: str) -> F.Column:
@@ -48,7 +51,7 @@ def overall_mean(fact: DataFrame) -> DataFrame:
 
 
 def overall_mean_present(fact: DataFrame) -> DataFrame:
-    return fact.where(NOT_ABSENT).agg(safe_mean("Nota_Media").alias("Media_Geral"))
+    return fact.where(not_absent()).agg(safe_mean("Nota_Media").alias("Media_Geral"))
 
 
 def absence_rate(fact: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def mean_by_sex(fact: DataFrame) -> DataFrame:
 
 
 def mean_by_sex_present(fact: DataFrame) -> DataFrame:
-    return mean_by(fact.where(NOT_ABSENT), ["Sexo"], "Nota_Media", "Nota_Media")
+    return mean_by(fact.where(not_absent()), ["Sexo"], "Nota_Media", "Nota_Media")
 
 
 def with_ethnicity_label(fact: DataFrame, dim_ethnicity: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def mean_by_ethnicity(fact: DataFrame, dim_ethnicity: DataFrame) -> DataFrame:
 
 
 def mean_by_ethnicity_present(fact: DataFrame, dim_ethnicity: DataFrame) -> DataFrame:
-    present = fact.where(NOT_ABSENT).select("ID_Cor_Raca", "Nota_Media")
+    present = fact.where(not_absent()).select("ID_Cor_Raca", "Nota_Media")
     return mean_by(with_ethnicity_label(present, dim_ethnicity), ["Cor_Raca"], "Nota_Media",
                    "Nota_Media")
 
@@ -96,7 +99,7 @@ def exam_summary_scalars(fact: DataFrame) -> DataFrame:
         count_rows().alias("Total"),
         absence_percentage().alias("Perc_Faltas"),
         safe_mean("Nota_Media").alias("Media_Geral"),
-        safe_mean(F.when(NOT_ABSENT, F.col("Nota_Media"))).alias("Media_Geral_Presentes"),
+        safe_mean(F.when(not_absent(), F.col("Nota_Media"))).alias("Media_Geral_Presentes"),
         F.max("Nota_Media").alias("Max_Nota_Media"),
         *_subject_means(present=False),
         *_subject_means(present=True, suffix="_Presentes"),
@@ -110,12 +113,12 @@ def mean_by_year(fact: DataFrame) -> DataFrame:
         count_rows().alias("registrations"),
         absence_percentage().alias("perc_absent"),
         safe_mean("Nota_Media").alias("mean_all"),
-        safe_mean(F.when(NOT_ABSENT, F.col("Nota_Media"))).alias("mean_present"),
+        safe_mean(F.when(not_absent(), F.col("Nota_Media"))).alias("mean_present"),
     )
 
 
 def mean_by_state_present(fact_school: DataFrame) -> DataFrame:
-    return (fact_school.where(NOT_ABSENT).groupBy("Ano", "Sigla_UF")
+    return (fact_school.where(not_absent()).groupBy("Ano", "Sigla_UF")
             .agg(count_rows().alias("candidates"), safe_mean("Nota_Media").alias("Nota_Media")))
 
 
@@ -123,12 +126,12 @@ def mean_by_school_type(fact_school: DataFrame) -> DataFrame:
     return fact_school.groupBy("Tipo_Escola").agg(
         count_rows().alias("registrations"),
         safe_mean("Nota_Media").alias("mean_all"),
-        safe_mean(F.when(NOT_ABSENT, F.col("Nota_Media"))).alias("mean_present"),
+        safe_mean(F.when(not_absent(), F.col("Nota_Media"))).alias("mean_present"),
     )
 
 
 def mean_by_admin_dependency(fact_school: DataFrame) -> DataFrame:
-    return (fact_school.where(NOT_ABSENT).groupBy("Ano", "Dep_Adm")
+    return (fact_school.where(not_absent()).groupBy("Ano", "Dep_Adm")
             .agg(count_rows().alias("candidates"), safe_mean("Nota_Media").alias("Nota_Media")))
 
 
@@ -143,7 +146,7 @@ def state_subject_means_present(fact_school: DataFrame) -> DataFrame:
 
 def sex_ethnicity_rollup(fact: DataFrame, dim_ethnicity: DataFrame) -> DataFrame:
     """Detail per (Sexo, Cor_Raca) at level 0, subtotal per Sexo at level 1, total at level 2."""
-    labelled = with_ethnicity_label(fact.where(NOT_ABSENT).select("Sexo", "ID_Cor_Raca", "Nota_Media"),
+    labelled = with_ethnicity_label(fact.where(not_absent()).select("Sexo", "ID_Cor_Raca", "Nota_Media"),
                                     dim_ethnicity)
     rolled = labelled.rollup("Sexo", "Cor_Raca").agg(
         F.grouping_id().alias("_gid"), count_rows().alias("candidates"),
@@ -153,7 +156,7 @@ def sex_ethnicity_rollup(fact: DataFrame, dim_ethnicity: DataFrame) -> DataFrame
 
 
 def sex_gap_by_state(fact_school: DataFrame) -> DataFrame:
-    present = fact_school.where(NOT_ABSENT)
+    present = fact_school.where(not_absent())
     grouped = present.groupBy("Ano", "Sigla_UF").agg(
         safe_mean(F.when(F.col("Sexo") == "F", F.col("Nota_Media"))).alias("mean_f"),
         safe_mean(F.when(F.col("Sexo") == "M", F.col("Nota_Media"))).alias("mean_m"),
