@@ -16,8 +16,8 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def remove_newlines(c: Column | str) -> Column:
-    """Delete every line feed, with no replacement."""
-    return F.regexp_replace(_col(c), "\n", "")
+    """Delete every line feed, with no replacement (a character mapping, no regex)."""
+    return F.translate(_col(c), "\n", "")
 
 
 def sentinel_to_null(c: Column | str, token: str = "nan") -> Column:
