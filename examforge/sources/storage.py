@@ -13,7 +13,9 @@ explicit ``spark.examforge.warehouse``); it must be visible to every executor.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import tempfile
 import time
 import uuid
@@ -27,6 +29,20 @@ WAREHOUSE_CONF = "spark.examforge.warehouse"
 FORMAT_VERSION = "1"
 
 
+@functools.cache
+def code_version() -> str:
+    """A fingerprint of this library's source, part of every build id: datasets written
+    by another version of the code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1(FORMAT_VERSION.encode("utf-8"))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8") + fh.read())
+    return digest.hexdigest()[:12]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
@@ -80,7 +96,7 @@ def _list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], *params: str) -> str:
     """A short fingerprint of the files under ``paths`` (names, sizes, modification times)
     and of ``params``. Only file-system metadata is read, never the data."""
-    digest = hashlib.sha1(FORMAT_VERSION.encode("utf-8"))
+    digest = hashlib.sha1(code_version().encode("utf-8"))
     for path in sorted(paths):
         for entry in sorted(_list_files(spark, path)):
             digest.update(repr(entry).encode("utf-8"))
@@ -91,7 +107,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], *params: str) -
 
 def derive_build(*parts: str) -> str:
     """A build id for a dataset derived from other builds and parameters."""
-    return hashlib.sha1("|".join([FORMAT_VERSION, *parts]).encode("utf-8")).hexdigest()[:16]
+    return hashlib.sha1("|".join([code_version(), *parts]).encode("utf-8")).hexdigest()[:16]
 
 
 def _committed_attempts(spark: SparkSession, build_dir: str) -> list[str]:
