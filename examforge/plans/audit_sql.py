@@ -222,3 +222,36 @@ def _star_type_union() -> str:
 
 
 STAR_TYPE_VALIDATION_SQL = with_star(_star_type_union())
+
+
+DICTIONARY_VARIABLE_CATALOG_SQL = """
+WITH sheet_rows AS (
+  SELECT workbook, sheet, row_num, cell_a IS NOT NULL AS head,
+         CASE WHEN cell_a = 'nan' THEN NULL ELSE cell_a END AS name_cell, cell_b, cell_c, cell_e, cell_f
+  FROM dictionary_sheets WHERE sheet_pos = 0 AND row_num >= 6),
+filled AS (
+  SELECT *, last_value(name_cell IGNORE NULLS) OVER (
+           PARTITION BY workbook, sheet ORDER BY row_num
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS name_filled
+  FROM sheet_rows),
+clean AS (
+  SELECT CAST(regexp_extract(workbook, '([0-9]{4})', 1) AS SMALLINT) AS Ano, row_num, head,
+         replace(trim(name_filled, ' '), chr(10), '') AS Nome_Var,
+         replace(trim(cell_b, ' '), chr(10), '') AS Descricao,
+         replace(trim(cell_c, ' '), chr(10), '') AS Valor,
+         replace(trim(cell_e, ' '), chr(10), '') AS Tamanho,
+         replace(trim(cell_f, ' '), chr(10), '') AS Tipo
+  FROM filled),
+heads AS (
+  SELECT Ano, Nome_Var, arg_min((Descricao, Tamanho, Tipo), row_num) AS first
+  FROM clean
+  WHERE head AND Nome_Var IS NOT NULL
+    AND (Descricao IS NOT NULL OR Tamanho IS NOT NULL OR Tipo IS NOT NULL)
+  GROUP BY Ano, Nome_Var),
+codes AS (
+  SELECT Ano, Nome_Var, count(DISTINCT Valor) AS n FROM clean
+  WHERE Nome_Var IS NOT NULL AND Valor IS NOT NULL GROUP BY Ano, Nome_Var)
+SELECT h.Ano, h.Nome_Var, h.first[1] AS Descricao, h.first[2] AS Tamanho, h.first[3] AS Tipo,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS codes
+FROM heads h LEFT JOIN codes c ON h.Ano = c.Ano AND h.Nome_Var = c.Nome_Var
+"""

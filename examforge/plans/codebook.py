@@ -44,6 +44,35 @@ def dictionary_entries(sheets: DataFrame, variables=tuple(spec.CODEBOOK_VARIABLE
     return cleaned.where(F.col("Nome_Var").isin(*variables) & F.col("Valor").isNotNull())
 
 
+def variable_catalog(sheets: DataFrame) -> DataFrame:
+    """One row per (Ano, Nome_Var) of the dictionary sheet: the variable's description,
+    declared size and type (from its first row; merged cells leave them blank below) and
+    the number of distinct codes listed for it. Section titles (a name and nothing else)
+    are not variables."""
+    rows = sheets.where((F.col("sheet_pos") == spec.DICTIONARY_SHEET_POS)
+                        & (F.col("row_num") >= spec.DICTIONARY_FIRST_DATA_ROW))
+    rows = rows.select("workbook", "sheet", "row_num",
+                       sentinel_to_null("cell_a").alias("Nome_Var"), "cell_b", "cell_c", "cell_e",
+                       "cell_f", F.col("cell_a").isNotNull().alias("_head"))
+    filled = forward_fill(rows, ["Nome_Var"], order=["row_num"], partition=["workbook", "sheet"])
+    clean = filled.select(
+        F.regexp_extract("workbook", _YEAR_IN_NAME, 1).try_cast("smallint").alias("Ano"),
+        "row_num", "_head",
+        *[remove_newlines(trim_spaces(c)).alias(n) for c, n in
+          [("Nome_Var", "Nome_Var"), ("cell_b", "Descricao"), ("cell_c", "Valor"),
+           ("cell_e", "Tamanho"), ("cell_f", "Tipo")]])
+    heads = clean.where(F.col("_head") & F.col("Nome_Var").isNotNull()
+                        & (F.col("Descricao").isNotNull() | F.col("Tamanho").isNotNull()
+                           | F.col("Tipo").isNotNull()))
+    first = heads.groupBy("Ano", "Nome_Var").agg(
+        F.min(F.struct("row_num", "Descricao", "Tamanho", "Tipo")).alias("_first"))
+    codes = (clean.where(F.col("Nome_Var").isNotNull() & F.col("Valor").isNotNull())
+             .groupBy("Ano", "Nome_Var").agg(F.count_distinct("Valor").alias("codes")))
+    return (first.join(codes, ["Ano", "Nome_Var"], "left")
+            .select("Ano", "Nome_Var", "_first.Descricao", "_first.Tamanho", "_first.Tipo",
+                    F.coalesce("codes", F.lit(0)).cast("long").alias("codes")))
+
+
 def build_codebook(entries: DataFrame) -> DataFrame:
     """One row per (Ano, Nome_Var, Valor); the label on the lowest row number wins."""
     return (entries.groupBy("Ano", "Nome_Var", "Valor")

@@ -172,6 +172,11 @@ def run_codebook_year_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cb.codebook_year_diff(Warehouse(spark, tables_dir).codebook())
 
 
+def run_dictionary_variable_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dictionary variable per year with its description, size, type and code count."""
+    return cb.variable_catalog(Warehouse(spark, tables_dir).raw(DICTIONARY_SHEETS))
+
+
 def run_codebook_conflict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes with more than one distinct label within one workbook."""
     return (Warehouse(spark, tables_dir).codebook_conflicts()
