@@ -56,12 +56,10 @@ def _background(fact_school: DataFrame) -> DataFrame:
 
 
 def _encoders(cols: list[str]) -> list:
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cols],
-                                outputCols=[f"{c}_vec" for c in cols], handleInvalid="keep"))
-    return stages
+    """One indexing pass over all categorical columns, then one-hot vectors."""
+    return [StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_idx" for c in cols],
+                          outputCols=[f"{c}_vec" for c in cols], handleInvalid="keep")]
 
 
 def score_profiles(fact: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200,
@@ -95,7 +93,9 @@ def absence_risk(fact_school: DataFrame, seed: int = 11) -> DataFrame:
     pipeline = Pipeline(stages=_encoders(cols) + [assembler, lr])
     labelled = rows.where(F.col("Flag_Falta").isNotNull()).withColumn(
         "label", F.col("Flag_Falta").cast("double"))
-    model = pipeline.fit(labelled.where(training_split(["Numero_Inscricao", "Ano"], seed)))
+    train = labelled.where(training_split(["Numero_Inscricao", "Ano"], seed)).persist()
+    model = pipeline.fit(train)
+    train.unpersist()
     scored = model.transform(rows)
     return scored.select(
         "Numero_Inscricao", "Ano", "Flag_Falta",
@@ -113,8 +113,9 @@ def essay_predictions(fact_school: DataFrame, seed: int = 11, unusual_sigmas: fl
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="Nota_Redacao_d", regParam=1e-3,
                           predictionCol="predicted")
-    train = rows.where(training_split(["Numero_Inscricao", "Ano"], seed))
+    train = rows.where(training_split(["Numero_Inscricao", "Ano"], seed)).persist()
     model = Pipeline(stages=_encoders(cols) + [assembler, lr]).fit(train)
+    train.unpersist()
     sigma = model.stages[-1].summary.rootMeanSquaredError
     scored = model.transform(rows)
     residual = F.col("Nota_Redacao_d") - F.col("predicted")
