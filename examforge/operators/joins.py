@@ -9,22 +9,44 @@ from pyspark.sql import functions as F
 
 from examforge.functions.text import null_to_blank
 
-# Largest row count a side may have to be broadcast to every executor. Lookup tables
-# (codebook slices, dimensions) are far below it; anything above it is shuffled.
+# Largest side that may be broadcast to every executor, in rows and in bytes of data.
+# Lookup tables (codebook slices, dimensions, the delivery manifest) are far below it;
+# anything above it is shuffled.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Number of salt values used to spread a hot join key over several tasks.
 DEFAULT_SALTS = 16
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one bounded counting pass)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _value_bytes(df: DataFrame):
+    """An upper bound of each row's data size: text and binary lengths, 8 bytes otherwise."""
+    sizes = []
+    for name, dtype in df.dtypes:
+        c = F.col(f"`{name}`")
+        if dtype in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
+
+    One pass that stops reading after ``max_rows + 1`` rows, so the check itself is
+    bounded whatever the size of ``df``.
+    """
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                      F.sum(_value_bytes(df)).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when the size is proven to be within the bounds."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def decode_column(df: DataFrame, labels: DataFrame, code_col: str, out: str,
@@ -40,11 +62,21 @@ def decode_column(df: DataFrame, labels: DataFrame, code_col: str, out: str,
     return joined.drop("_code").withColumn(out, F.coalesce(F.col(out), F.lit("")))
 
 
-def decode_columns(df: DataFrame, labels_by_var: dict[str, DataFrame],
-                   mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Apply :func:`decode_column` for each ``(code column, label column)`` pair."""
+def decode_columns(df: DataFrame, labels: DataFrame, mapping: Sequence[tuple[str, str]],
+                   var_key: str = "Nome_Var", code_key: str = "Valor",
+                   label_key: str = "Desc_Valor") -> DataFrame:
+    """Decode several code columns, ``[(code column, label column), ...]``, from one labels
+    table holding one row per (variable, code), the variable named like the code column.
+
+    The table's size is checked once; every lookup is then a broadcast hash join, so
+    ``df`` is not shuffled. Unknown or NULL codes get ''.
+    """
+    small = is_small(labels)
     for code_col, out in mapping:
-        df = decode_column(df, labels_by_var[code_col], code_col, out)
+        lookup = labels.where(F.col(var_key) == code_col).select(
+            F.col(code_key).alias("_code"), F.col(label_key).alias(out))
+        df = df.join(F.broadcast(lookup) if small else lookup, F.col(code_col) == F.col("_code"), "left")
+        df = df.drop("_code").withColumn(out, F.coalesce(F.col(out), F.lit("")))
     return df
 
 
@@ -66,7 +98,7 @@ def join_on_key_map(df: DataFrame, key_map: DataFrame, cols: Sequence[str], key:
     if is_small(right, max_broadcast_rows):
         joined = left.join(F.broadcast(right), on, "inner")
     else:
-        left = left.withColumn("_salt", (F.abs(F.xxhash64(*df.columns)) % salts).cast("int"))
+        left = left.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         joined = left.join(right, on + ["_salt"], "inner").drop("_salt")
     return joined.drop(*on)

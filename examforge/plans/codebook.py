@@ -97,10 +97,15 @@ def label_conflicts(entries: DataFrame) -> DataFrame:
 
 def latest_labels(codebook: DataFrame, variable: str) -> DataFrame:
     """One row per code of ``variable``: Valor and the Desc_Valor of the latest year listing it."""
-    return (codebook.where(F.col("Nome_Var") == variable)
-            .groupBy("Valor")
+    return latest_labels_of(codebook, [variable]).select("Valor", "Desc_Valor")
+
+
+def latest_labels_of(codebook: DataFrame, variables) -> DataFrame:
+    """One row per (Nome_Var, Valor) of ``variables``, labelled from the latest year listing it."""
+    return (codebook.where(F.col("Nome_Var").isin(*variables))
+            .groupBy("Nome_Var", "Valor")
             .agg(F.max(F.struct("Ano", "Desc_Valor")).alias("_latest"))
-            .select("Valor", F.col("_latest.Desc_Valor").alias("Desc_Valor")))
+            .select("Nome_Var", "Valor", F.col("_latest.Desc_Valor").alias("Desc_Valor")))
 
 
 def codebook_year_diff(codebook: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from examforge.operators.joins import bounded_broadcast, decode_columns, join_on
 from examforge.operators.ordering import dense_key
 from examforge.operators.projection import require_columns
 from examforge.operators.versions import latest_version
-from examforge.plans.codebook import latest_labels
+from examforge.plans.codebook import latest_labels, latest_labels_of
 from examforge.plans.microdata import absence_flag, mean_score
 
 
@@ -66,7 +66,7 @@ def school_key_map(registrations: DataFrame) -> DataFrame:
 def dim_school(key_map: DataFrame, codebook: DataFrame) -> DataFrame:
     """School dimension: key, five decoded labels (latest year listing the code, else '')
     and the four location columns typed."""
-    labels = {code: latest_labels(codebook, code) for code, _ in spec.SCHOOL_LABELS}
+    labels = latest_labels_of(codebook, [code for code, _ in spec.SCHOOL_LABELS])
     decoded = decode_columns(key_map, labels, spec.SCHOOL_LABELS)
     return decoded.select(
         F.col("ID_Escola").cast("int"),
