@@ -50,3 +50,23 @@ def fill_columns(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
 def fill_all_strings(df: DataFrame, value: str = "") -> DataFrame:
     """Replace NULL with ``value`` in every string column."""
     return fill_columns(df, [c for c, t in df.dtypes if t == "string"], value)
+
+
+def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Name the first ``len(names)`` columns by position; the rest keep their names."""
+    return df.toDF(*names, *df.columns[len(names):])
+
+
+def cast_all_string(df: DataFrame) -> DataFrame:
+    """Every column as text, in one projection."""
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` (a filter Spark pushes down to the scan)."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Rows whose ``col`` is one of ``values``."""
+    return df.where(F.col(col).isin(*list(values)))

@@ -128,3 +128,18 @@ def test_exact_stratified_sample_sizes_and_repeatability(spark):
         assert sum(1 for r in picked if r[0] == s) == math.ceil(size / 100)
     other = {tuple(r) for r in exact_stratified_sample(df, ["stratum"], ["k"], seed=6).collect()}
     assert other != set(picked)
+
+
+def test_projection_helpers(spark):
+    from examforge.operators.projection import (MissingColumnsError, cast_all_string, fill_columns,
+                                                filter_equals, filter_in, rename_positional,
+                                                require_columns, select_renamed)
+    df = spark.createDataFrame([(1, None, "x"), (2, 2.5, None)], "a int, b double, c string")
+    assert rename_positional(df, ["p", "q"]).columns == ["p", "q", "c"]
+    assert dict(cast_all_string(df).dtypes) == {"a": "string", "b": "string", "c": "string"}
+    filled = fill_columns(df, ["b", "c"], 0).collect()
+    assert [(r["b"], r["c"]) for r in filled] == [(0.0, "x"), (2.5, "0")]
+    assert filter_equals(df, "a", 2).count() == 1 and filter_in(df, "a", [1, 2]).count() == 2
+    assert select_renamed(df, [("a", "A"), (F.col("c"), "C")]).columns == ["A", "C"]
+    with pytest.raises(MissingColumnsError):
+        require_columns(df, ["a", "zz"])
