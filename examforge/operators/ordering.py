@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,23 +31,19 @@ def row_index(df: DataFrame, order: Sequence[str], partition: Sequence[str],
 
 
 def dense_key(df: DataFrame, order_cols: Sequence[str], out: str,
-              rows_per_partition: int = 2_000_000) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` 1..N in ascending order of ``order_cols``.
 
     ``df`` must already be distinct on ``order_cols`` so the order is total and the
     numbering is repeatable. A global ``row_number()`` window would pull every row into a
-    single task; instead the rows are range-partitioned on the key, the partitioning is
-    fixed by a reliable checkpoint (so sampled bounds cannot move between passes), each
-    partition is numbered locally, and per-partition offsets (one row per partition)
-    are added with a broadcast join.
+    single task; instead the rows are range-partitioned on the key and the result is
+    fixed by a reliable checkpoint (one pass over the input; the sampled bounds cannot
+    move afterwards). Each partition is then numbered locally and per-partition offsets
+    (one row per partition) are added with a broadcast join.
     """
-    spark = df.sparkSession
-    total = df.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                       math.ceil(total / rows_per_partition)))
-    ranged = (df.repartitionByRange(parts, *order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

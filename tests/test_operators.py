@@ -20,7 +20,7 @@ from examforge.operators.ranking import (exact_stratified_sample, nearest_rank_q
 def test_dense_key_orders_by_code_point_and_is_dense(spark):
     values = ["b", "a", "", "ã", "A", "a ", "z", "Z", "ab"]
     df = spark.createDataFrame([(v, str(i % 3)) for i, v in enumerate(values)], "k1 string, k2 string")
-    got = {(r["k1"], r["k2"]): r["id"] for r in dense_key(df, ["k1", "k2"], "id", rows_per_partition=2).collect()}
+    got = {(r["k1"], r["k2"]): r["id"] for r in dense_key(df, ["k1", "k2"], "id", partitions=3).collect()}
     expected = sorted(got, key=lambda t: (t[0].encode("utf-8"), t[1].encode("utf-8")))
     assert [got[k] for k in expected] == list(range(1, len(values) + 1))
 
@@ -30,7 +30,7 @@ def test_dense_key_orders_by_code_point_and_is_dense(spark):
        st.integers(min_value=1, max_value=7))
 def test_dense_key_ignores_partitioning(spark, keys, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
-    got = dense_key(df, ["k"], "id", rows_per_partition=3).collect()
+    got = dense_key(df, ["k"], "id", partitions=parts).collect()
     ordered = sorted(keys, key=lambda s: s.encode("utf-8"))
     assert sorted((r["id"], r["k"]) for r in got) == list(enumerate(ordered, start=1))
 
