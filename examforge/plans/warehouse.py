@@ -54,6 +54,8 @@ class Warehouse:
         return cb.dictionary_entries(self.raw(DICTIONARY_SHEETS))
 
     def codebook(self) -> DataFrame:
+        """The codebook; conflicting labels found while building it are recorded alongside."""
+        self.codebook_conflicts()
         return self._dataset("codebook", lambda: cb.build_codebook(self.dictionary_entries()))
 
     def codebook_conflicts(self) -> DataFrame:
@@ -108,7 +110,6 @@ class Warehouse:
             "codebook": self.codebook(),
             "microdata": self.microdata(),
         }
-        self.codebook_conflicts()
         made["dim_school"] = self.dim_school()
         made["dim_ethnicity"] = self.dim_ethnicity()
         made["dim_attendance"] = self.dim_attendance()
