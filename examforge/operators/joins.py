@@ -105,15 +105,22 @@ def join_on_key_map(df: DataFrame, key_map: DataFrame, cols: Sequence[str], key:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
-                   cols: Sequence[str], how: str = "left") -> DataFrame:
+                   cols: Sequence[str], how: str = "left", salts: int = DEFAULT_SALTS) -> DataFrame:
     """Attach dimension columns to the fact by ``fact[fk] == dim[pk]``.
 
     Dimensions are small and their size is checked before the broadcast hint; unmatched
-    facts keep NULL dimension columns.
+    facts keep NULL dimension columns. A dimension too large to broadcast is joined with
+    salt: each fact row takes one of ``salts`` salt values and the dimension is
+    replicated per salt, so a key shared by a large share of the fact (one school
+    combination, one code) is spread over ``salts`` tasks.
     """
     right = dim.select(F.col(pk).alias("_pk"), *cols)
-    joined = fact.join(bounded_broadcast(right), F.col(fk) == F.col("_pk"), how)
-    return joined.drop("_pk")
+    if is_small(right):
+        return fact.join(F.broadcast(right), F.col(fk) == F.col("_pk"), how).drop("_pk")
+    left = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int"))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = (F.col(fk) == F.col("_pk")) & (left["_salt"] == right["_salt"])
+    return left.join(right, cond, how).drop("_pk", "_salt")
 
 
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:

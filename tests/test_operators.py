@@ -143,3 +143,22 @@ def test_projection_helpers(spark):
     assert select_renamed(df, [("a", "A"), (F.col("c"), "C")]).columns == ["A", "C"]
     with pytest.raises(MissingColumnsError):
         require_columns(df, ["a", "zz"])
+
+
+def test_dimension_join_salted_path_matches_broadcast(spark):
+    import examforge.operators.joins as joins
+    # A made-up fact where one key holds most rows.
+    fact = spark.createDataFrame([(1 if i % 3 else 2, i) for i in range(300)] + [(None, 999), (7, 1000)],
+                                 "fk int, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "pk int, label string")
+    def rows(df):
+        return sorted((r["v"], r["fk"], r["label"]) for r in df.collect())
+
+    broadcast = rows(joins.join_dimension(fact, dim, "fk", "pk", ["label"]))
+    original = joins.is_small
+    joins.is_small = lambda df, *a, **k: False
+    try:
+        salted = rows(joins.join_dimension(fact, dim, "fk", "pk", ["label"]))
+    finally:
+        joins.is_small = original
+    assert salted == broadcast and len(salted) == 302
