@@ -104,6 +104,16 @@ class Warehouse:
         from examforge.operators.joins import join_dimension
         return join_dimension(self.fact(), self.dim_school(), "ID_Escola", "ID_Escola", list(cols))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the star to Spark SQL as temporary views (``fact_exam``, ``dim_school``,
+        ``dim_ethnicity``, ``dim_attendance``, ``dim_essay_status``, ``codebook``)."""
+        tables = {"fact_exam": self.fact(), "dim_school": self.dim_school(),
+                  "dim_ethnicity": self.dim_ethnicity(), "dim_attendance": self.dim_attendance(),
+                  "dim_essay_status": self.dim_essay_status(), "codebook": self.codebook()}
+        for name, df in tables.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in tables]
+
     def refresh(self) -> DataFrame:
         """Run every step in order and report the row count of each written dataset."""
         made = {
