@@ -30,6 +30,20 @@ SCORES = [f"Nota_{s}" for _, s, _ in spec.SUBJECTS]
 TESTS = SCORES[:4]
 
 
+PROFILE_SCHEMA = ("Numero_Inscricao string, Ano smallint, profile int, distance double, "
+                  + ", ".join(f"{c} double" for c in SCORES) + ", "
+                  + ", ".join(f"centre_{c} double" for c in SCORES))
+RISK_SCHEMA = ("Numero_Inscricao string, Ano smallint, Flag_Falta boolean, absence_probability double, "
+               "held_out boolean")
+ESSAY_SCHEMA = ("Numero_Inscricao string, Ano smallint, Nota_Redacao double, predicted double, "
+                "residual double, unusual boolean, held_out boolean")
+
+
+def _empty(df: DataFrame, schema: str) -> DataFrame:
+    """An empty result with the job's columns, when there is nothing to learn from."""
+    return df.sparkSession.createDataFrame([], schema)
+
+
 def training_split(key: list[str], seed: int = 11, held_out_percent: int = 20) -> Column:
     """True for training rows: a seeded hash of the key decides, repeatably."""
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(100)) >= held_out_percent
@@ -68,6 +82,8 @@ def score_profiles(fact: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 2
     distance to the profile's centre; centres are returned as columns for reading."""
     rows = present_in_all(fact).select("Numero_Inscricao", "Ano",
                                        *[F.col(c).cast("double").alias(c) for c in SCORES])
+    if rows.limit(1).count() == 0:
+        return _empty(fact, PROFILE_SCHEMA)
     features = VectorAssembler(inputCols=SCORES, outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    predictionCol="profile").fit(features)
@@ -94,6 +110,9 @@ def absence_risk(fact_school: DataFrame, seed: int = 11) -> DataFrame:
     labelled = rows.where(F.col("Flag_Falta").isNotNull()).withColumn(
         "label", F.col("Flag_Falta").cast("double"))
     train = labelled.where(training_split(["Numero_Inscricao", "Ano"], seed)).persist()
+    if train.select("label").distinct().count() < 2:
+        train.unpersist()
+        return _empty(fact_school, RISK_SCHEMA)
     model = pipeline.fit(train)
     train.unpersist()
     scored = model.transform(rows)
@@ -114,6 +133,9 @@ def essay_predictions(fact_school: DataFrame, seed: int = 11, unusual_sigmas: fl
     lr = LinearRegression(featuresCol="features", labelCol="Nota_Redacao_d", regParam=1e-3,
                           predictionCol="predicted")
     train = rows.where(training_split(["Numero_Inscricao", "Ano"], seed)).persist()
+    if train.limit(2).count() < 2:
+        train.unpersist()
+        return _empty(fact_school, ESSAY_SCHEMA)
     model = Pipeline(stages=_encoders(cols) + [assembler, lr]).fit(train)
     train.unpersist()
     sigma = model.stages[-1].summary.rootMeanSquaredError
