@@ -10,6 +10,8 @@ dimension agree on every key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,11 +116,19 @@ class Warehouse:
         return [prefix + name for name in tables]
 
     def refresh(self) -> DataFrame:
-        """Run every step in order and report the row count of each written dataset."""
-        made = {
-            "codebook": self.codebook(),
-            "microdata": self.microdata(),
-        }
+        """Run every step in order and report the row count of each written dataset.
+
+        Order: dictionary, then microdata, then dimensions and fact. Within the microdata
+        phase the cleaning and the current-version selection are independent jobs over the
+        same raw lines; they are submitted together so neither waits for the other's
+        stragglers.
+        """
+        made = {"codebook": self.codebook()}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            microdata = pool.submit(self.microdata)
+            registrations = pool.submit(self.registrations)
+            made["microdata"] = microdata.result()
+            registrations.result()
         made["dim_school"] = self.dim_school()
         made["dim_ethnicity"] = self.dim_ethnicity()
         made["dim_attendance"] = self.dim_attendance()
