@@ -40,11 +40,25 @@ def connection_properties(user_env: str = USER_ENV, password_env: str = PASSWORD
     return props
 
 
-def _writer(df: DataFrame, url: str, table: str, writers: int, batch_size: int):
-    return (df.repartition(writers).write.format("jdbc")
-            .option("url", url).option("dbtable", table)
-            .option("numPartitions", writers).option("batchsize", batch_size)
-            .options(**connection_properties()))
+def _writer(df: DataFrame, url: str, table: str, writers: int, batch_size: int,
+            column_types: dict[str, str] | None = None):
+    writer = (df.repartition(writers).write.format("jdbc")
+              .option("url", url).option("dbtable", table)
+              .option("numPartitions", writers).option("batchsize", batch_size)
+              .options(**connection_properties()))
+    if column_types:
+        writer = writer.option("createTableColumnTypes",
+                               ", ".join(f"{c} {t}" for c, t in column_types.items() if c in df.columns))
+    return writer
+
+
+def declared_text_types(url: str, widths: dict[str, int]) -> dict[str, str] | None:
+    """``VARCHAR(n)`` declarations for text columns of declared width, used when a table
+    is first created. The embedded database keeps its default text type, the only one
+    into which it accepts NULL text from a JDBC write."""
+    if url.startswith("jdbc:derby:"):
+        return None
+    return {c: f"VARCHAR({n})" for c, n in widths.items()}
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, writers: int = 6,
@@ -54,12 +68,13 @@ def jdbc_append(df: DataFrame, url: str, table: str, writers: int = 6,
 
 
 def jdbc_reload(df: DataFrame, url: str, table: str, writers: int = 6,
-                batch_size: int = 10_000) -> None:
+                batch_size: int = 10_000, column_types: dict[str, str] | None = None) -> None:
     """Empty ``table`` keeping its definition (TRUNCATE), then load ``df`` into it.
 
     Emptying and loading are one write, so running it again gives the same table.
+    ``column_types`` declares column types when the table does not exist yet.
     """
-    (_writer(df, url, table, writers, batch_size).mode("overwrite")
+    (_writer(df, url, table, writers, batch_size, column_types).mode("overwrite")
      .option("truncate", True).save())
 
 
