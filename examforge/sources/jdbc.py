@@ -46,9 +46,9 @@ def _writer(df: DataFrame, url: str, table: str, writers: int, batch_size: int,
               .option("url", url).option("dbtable", table)
               .option("numPartitions", writers).option("batchsize", batch_size)
               .options(**connection_properties()))
-    if column_types:
-        writer = writer.option("createTableColumnTypes",
-                               ", ".join(f"{c} {t}" for c, t in column_types.items() if c in df.columns))
+    declared = ", ".join(f"{c} {t}" for c, t in (column_types or {}).items() if c in df.columns)
+    if declared:
+        writer = writer.option("createTableColumnTypes", declared)
     return writer
 
 
