@@ -55,3 +55,47 @@ SELECT Ano, CAST(count(bv) AS BIGINT) AS on_time_registrations,
        CAST(count(*) FILTER (WHERE bv IS NULL) AS BIGINT) AS added_by_later_files,
        avg(bm) AS mean_on_time, avg(fm) AS mean_final, avg(fm) - avg(bm) AS mean_shift
 FROM both_sides GROUP BY Ano""")
+
+
+def _combo(prefix: str = "") -> str:
+    return ", ".join(f"coalesce({prefix}{c}, '') AS {c}" for c in _SCHOOL)
+
+
+FACT_MERGE_DELIVERIES_SQL = with_star(f"""
+, timed_lines AS (
+  SELECT r.*, d.delivered_at AS delivered,
+         d.delivered_at < make_timestamp(d.exam_year + 1, 7, 1, 0, 0, 0) AS on_time,
+         dense_rank() OVER (ORDER BY d.delivered_at, d.source_file) AS file_rank
+  FROM exam_rows r JOIN exam_deliveries d ON r.source_file = d.source_file),
+base_ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY NU_INSCRICAO, NU_ANO
+           ORDER BY delivered DESC NULLS LAST, source_file DESC NULLS LAST,
+                    {_RAW_COLUMNS_ORDER.replace("r.", "")}) AS rk
+  FROM timed_lines WHERE on_time),
+base_combos AS (SELECT DISTINCT {_combo()} FROM base_ranked WHERE rk = 1),
+base_map AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY {", ".join(_SCHOOL)}) AS INTEGER) AS ID_Escola
+  FROM base_combos),
+later_per_file AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY NU_INSCRICAO, NU_ANO, source_file
+           ORDER BY {_RAW_COLUMNS_ORDER.replace("r.", "")}) AS rk
+  FROM timed_lines WHERE NOT on_time),
+later_combos AS (
+  SELECT {_combo()}, min(file_rank) AS first_file
+  FROM later_per_file WHERE rk = 1 GROUP BY ALL),
+new_combos AS (
+  SELECT l.* FROM later_combos l
+  WHERE NOT EXISTS (SELECT 1 FROM base_map b WHERE {" AND ".join(f"b.{c} = l.{c}" for c in _SCHOOL)})),
+merged_map AS (
+  SELECT {", ".join(_SCHOOL)}, ID_Escola FROM base_map
+  UNION ALL
+  SELECT {", ".join(_SCHOOL)},
+         CAST((SELECT coalesce(max(ID_Escola), 0) FROM base_map)
+              + row_number() OVER (ORDER BY first_file, {", ".join(_SCHOOL)}) AS INTEGER)
+  FROM new_combos)
+SELECT f.* EXCLUDE (ID_Escola), m.ID_Escola
+FROM fact_exam f
+JOIN registrations r ON f.Numero_Inscricao = r.NU_INSCRICAO AND f.Ano = TRY_CAST(r.NU_ANO AS SMALLINT)
+JOIN merged_map m ON {" AND ".join(f"coalesce(r.{c}, '') = m.{c}" for c in _SCHOOL)}""")
