@@ -255,3 +255,20 @@ SELECT h.Ano, h.Nome_Var, h.first[1] AS Descricao, h.first[2] AS Tamanho, h.firs
        CAST(coalesce(c.n, 0) AS BIGINT) AS codes
 FROM heads h LEFT JOIN codes c ON h.Ano = c.Ano AND h.Nome_Var = c.Nome_Var
 """
+
+
+def _publish_counts(table: str, widths: list[tuple[str, int]]) -> str:
+    too_long = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in widths) or "false"
+    return (f"SELECT '{table}' AS table_name, CAST(count(*) FILTER (WHERE NOT ({too_long})) AS BIGINT) "
+            f"AS loaded_rows, CAST(count(*) FILTER (WHERE {too_long}) AS BIGINT) AS rejected_rows FROM {table}")
+
+
+STAR_PUBLISH_SQL = with_star("\nUNION ALL\n".join([
+    _publish_counts("dim_school", [("Tipo_Escola", 13), ("Tipo_Ensino", 43), ("Nome_Municipio", 150),
+                                   ("Sigla_UF", 2), ("Dep_Adm", 9), ("Localizacao", 6),
+                                   ("Situacao_Funcionamento", 34)]),
+    _publish_counts("dim_ethnicity", [("Cor_Raca", 13)]),
+    _publish_counts("dim_attendance", [("Descricao_Presenca", 18)]),
+    _publish_counts("dim_essay_status", [("Status_Redacao", 31)]),
+    _publish_counts("fact_exam", [("Numero_Inscricao", 12), ("Sexo", 1)]),
+]))
