@@ -90,3 +90,26 @@ def test_year_partitions_replace_only_the_rewritten_year(spark, scratch):
     expected = {r["Ano"]: r["count"] for r in fact.groupBy("Ano").count().collect()}
     expected[years[-1]] = 3
     assert back == expected
+
+
+def test_refresh_restarted_after_a_stop_reuses_finished_steps(spark):
+    import os
+
+    tables = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="wh-stop-")
+    stopped = Warehouse(spark, tables, Datasets(spark, root))
+    stopped.codebook()
+    stopped.microdata()
+    # What a run stopped while writing the fact leaves behind: an attempt without a commit marker.
+    half = f"{root}/fact_exam/build={stopped.build}/attempt=00000000T000000-stopped"
+    os.makedirs(half)
+    with open(f"{half}/part-00000.parquet", "wb") as fh:
+        fh.write(b"partial")
+    codebook_path = stopped.datasets.committed_path("codebook", stopped.build)
+
+    resumed = Warehouse(spark, tables, Datasets(spark, root))
+    counts = {r["dataset"]: r["rows"] for r in resumed.refresh().collect()}
+    fresh = Warehouse(spark, tables, Datasets(spark, tempfile.mkdtemp(prefix="wh-fresh-")))
+    assert counts == {r["dataset"]: r["rows"] for r in fresh.refresh().collect()}
+    assert resumed.datasets.committed_path("codebook", resumed.build) == codebook_path
+    assert resumed.fact().exceptAll(fresh.fact()).count() == 0
