@@ -39,3 +39,19 @@ def test_registrations_shuffle_once_by_key(spark):
     deliveries = read_table(spark, data_dir("sf0.001"), "exam_deliveries")
     plan = _plan(star.current_registrations(raw, deliveries))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_year_partitioned_write_has_no_exchange(spark):
+    fact = warehouse.Warehouse(spark, data_dir("sf0.001")).fact()
+    plan = _plan(fact.sortWithinPartitions("Ano"))
+    assert "Exchange" not in plan
+
+
+def test_rank_in_state_windows_only_over_the_histogram(spark):
+    from examforge.plans import standings
+    w = warehouse.Warehouse(spark, data_dir("sf0.001"))
+    plan = standings.candidate_rank_in_state(w.fact_with_school(["Sigla_UF"]))._jdf \
+        .queryExecution().optimizedPlan().toString()
+    window_at = plan.index("Window [")
+    # The window's input is an aggregate of (year, state, value) counts, not the rows.
+    assert "Aggregate [Ano" in plan[window_at:]
