@@ -30,9 +30,9 @@ GRAM = 64
 #: Windows in one stretch at most; longer ones are cut.
 STRETCH = 4096
 #: Stretches of one bucket that are compared at once; larger buckets are dealt to several blocks.
-TILE = 4000
+TILE = 800
 #: Bytes that are put in suffix order together.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 
 
 def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -105,22 +105,21 @@ def _edges(length: int):
                              "end": at + inside[b] + length})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        size = 0
+        held: pd.DataFrame | None = None
         for batch in batches:
-            if batch.empty:
-                continue
-            held.append(batch)
-            size += int(batch["bytes"].str.len().sum())
-            if size >= BLOCK:  # the last bucket may go on in the next batch
-                rows = pd.concat(held, ignore_index=True)
-                keys = rows[["bucket", "i", "j"]]
-                last = (keys == keys.iloc[-1]).all(axis=1).to_numpy()
-                held, size = [rows[last]], int(rows.loc[last, "bytes"].str.len().sum())
-                if not last.all():
-                    yield compare(rows[~last].reset_index(drop=True))
-        if held:
-            yield compare(pd.concat(held, ignore_index=True))
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = rows[["bucket", "i", "j"]].to_numpy()
+            heads = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)  # where a bucket starts
+            size, begin = np.append(0, rows["bytes"].str.len().cumsum()), 0
+            for head, after in zip(heads, heads[1:], strict=False):
+                if size[after] - size[begin] > BLOCK and head > begin:
+                    yield compare(rows.iloc[begin:head].reset_index(drop=True))
+                    begin = head
+            if len(rows) and heads[-1] > begin:
+                yield compare(rows.iloc[begin:heads[-1]].reset_index(drop=True))
+            held = rows.iloc[heads[-1]:] if len(rows) else None  # the last bucket may go on
+        if held is not None:
+            yield compare(held.reset_index(drop=True))
 
     return run
 
