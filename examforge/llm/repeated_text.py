@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spot = batch["spot"].to_numpy()
-            yield batch.loc[(bits[spot // 63] >> (spot % 63)) & 1 == 1, ["doc_id", "text"]]
+            yield batch.loc[(bits[spot // 63] >> (spot % 63)) & 1 == 1, ["doc_id", "text"]].astype({"text": object})
 
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "bucket", "tiles", "single")).alias("parts"))
     read = (texts.withColumn("spot", maybe_member()).mapInPandas(likely, "doc_id long, text string")
@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spot = batch["spot"].to_numpy()
-            yield batch.loc[(bits[spot // 63] >> (spot % 63)) & 1 == 1, ["doc_id", "text"]]
+            yield batch.loc[(bits[spot // 63] >> (spot % 63)) & 1 == 1, ["doc_id", "text"]].astype({"text": object})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -43,6 +43,8 @@ class MergeAutomaton:
 
     #: Prefixes whose state is kept; beyond it the table starts anew.
     STATES = 300_000
+    #: Bytes from which a word's states are kept by position.
+    LONG = 100
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         size = max(vocabulary.values()) + 1
@@ -122,6 +124,8 @@ class MergeAutomaton:
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one pre-split word."""
+        if len(word) > self.LONG:
+            return self._encode_long(word)
         token, start = self._step(word, self.last)
         out = [token]
         while start:
@@ -130,6 +134,27 @@ class MergeAutomaton:
             start -= self.sizes[token]
         return out[::-1]
 
+    def _encode_long(self, word: bytes) -> list[int]:
+        """``encode`` with the states kept by position, since prefixes of long words add up."""
+        states, sizes = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            tokens = self.inner if end < len(word) else self.last
+            for start in range(max(0, end - self.longest), end):
+                token = tokens.get(word[start:end])
+                if token is None:
+                    continue
+                step = (states[start], token)
+                if start and step not in self.arcs:
+                    self.arcs[step] = self._arc(*step, len(self.labels))
+                if not start or self.arcs[step]:
+                    states[end], sizes[end] = token, end - start
+                    break
+        out, end = [], len(word)
+        while end:
+            out.append(states[end])
+            end -= sizes[end]
+        return out[::-1]
+
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs, joined as the vocabulary's library joins tokens."""
         return " ".join(self.labels[i] for i in ids)

@@ -131,7 +131,7 @@ def learn_stems(sample: DataFrame, least_texts: int = 4) -> dict[str, str]:
     def of_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, values in texts(batches):
             found = Counter(stem for text in values for stem in stems_of(text))
-            yield pd.DataFrame({"stem": list(found), "n": list(found.values())})
+            yield pd.DataFrame({"stem": pd.Series(list(found), dtype=object), "n": list(found.values())})
 
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic = {r.stem: r.n for r in sample.where("toxic = 1").select("text").mapInPandas(of_toxic, "stem string, n long")
@@ -140,7 +140,7 @@ def learn_stems(sample: DataFrame, least_texts: int = 4) -> dict[str, str]:
     def of_clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, values in texts(batches):
             found = Counter(stem for text in values for stem in stems_of(text) if stem in toxic)
-            yield pd.DataFrame({"stem": list(found), "n": list(found.values())})
+            yield pd.DataFrame({"stem": pd.Series(list(found), dtype=object), "n": list(found.values())})
 
     clean = {r.stem: r.n for r in sample.where("toxic = 0").select("text").mapInPandas(of_clean, "stem string, n long")
              .groupBy("stem").agg(F.sum("n").alias("n")).collect()}

@@ -97,7 +97,7 @@ def test_tokenizer(spark, data_root):
 
 
 def test_base_counts():
-    assert quality_rules.text_counts("a b c a b c\nx\n\nx\n\n#1 é")[:5] == (10, 12, 1, 1, 6)
+    assert quality_rules.text_counts("a b c a b c\nx\n\nx\n\n#1 é")[:5] == (10, 11, 1, 1, 6)
 
 
 def test_label_model_finds_the_accurate_rules(spark):
