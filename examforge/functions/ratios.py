@@ -18,9 +18,10 @@ def percentage(part: Column, total: Column) -> Column:
 
 
 def safe_mean(c: Column | str) -> Column:
-    """Aggregate mean as a double; decimal inputs are summed exactly before the one division.
+    """Aggregate mean as a double: exact decimal sum, then one division.
 
-    Empty input gives NULL. For doubles this is ``avg``.
+    Values count to six decimals, so neither the order of the rows nor their partitions
+    change the mean, and equal scores rank equally. Empty input gives NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(F.sum(c.cast("decimal(18,6)")).cast("double"), F.count(c).cast("double"))

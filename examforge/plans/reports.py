@@ -223,7 +223,8 @@ def present_scores(fact: DataFrame) -> DataFrame:
 
 
 def subject_score_histogram(fact: DataFrame, width: int = 50, top: int = 1000) -> DataFrame:
-    start = F.least(F.floor(F.col("score") / width) * width, F.lit(top - width)).cast("int")
+    """Candidates per bin of ``width`` points; the ``top`` score itself belongs to the bin below it."""
+    start = F.when(F.col("score") == top, top - width).otherwise(F.floor(F.col("score") / width) * width).cast("int")
     return (present_scores(fact).groupBy("Ano", "subject", start.alias("bin_start"))
             .agg(count_rows().alias("candidates")))
 

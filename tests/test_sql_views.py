@@ -10,16 +10,15 @@ from examforge.plans.warehouse import Warehouse
 
 STATEMENTS = {
     "mean_by_ethnicity_present": (
-        "SELECT d.Cor_Raca, AVG(f.Nota_Media) AS Nota_Media FROM fact_exam f "
-        "LEFT JOIN dim_ethnicity d ON f.ID_Cor_Raca = d.ID_Cor_Raca "
-        "WHERE f.Flag_Falta = false GROUP BY d.Cor_Raca", reports.mean_by_ethnicity_present),
-    "absence_rate": (
-        "SELECT CAST(a.Faltas AS DOUBLE) / CAST(a.Total AS DOUBLE) * 100 AS Perc_Faltas FROM "
-        "(SELECT COUNT(CASE WHEN Flag_Falta THEN 1 END) AS Faltas, COUNT(*) AS Total FROM fact_exam) a",
-        reports.absence_rate),
+        """WITH present AS (SELECT ID_Cor_Raca, Nota_Media FROM fact_exam WHERE NOT Flag_Falta)
+           SELECT Cor_Raca, sum(Nota_Media) / count(Nota_Media) AS mean_score
+           FROM present LEFT JOIN dim_ethnicity USING (ID_Cor_Raca) GROUP BY Cor_Raca""",
+        reports.mean_by_ethnicity_present),
+    "absence_rate": ("SELECT 100 * avg(if(Flag_Falta, 1, 0)) AS absent_percent FROM fact_exam", reports.absence_rate),
     "top_mean_candidates": (
-        "SELECT Numero_Inscricao, Nota_Media FROM fact_exam "
-        "WHERE Nota_Media = (SELECT MAX(Nota_Media) FROM fact_exam)", reports.top_mean_candidates),
+        """SELECT Numero_Inscricao, Nota_Media
+           FROM (SELECT *, rank() OVER (ORDER BY Nota_Media DESC) AS place FROM fact_exam) WHERE place = 1""",
+        reports.top_mean_candidates),
 }
 
 
