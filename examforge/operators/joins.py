@@ -35,11 +35,10 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
              max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
 
-    One pass that stops reading after ``max_rows + 1`` rows, so the check itself is
-    bounded whatever the size of ``df``.
+    One aggregate, in which every task sends a single row. It computes ``df``, so give it
+    written or checkpointed data.
     """
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
-                                      F.sum(_value_bytes(df)).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 

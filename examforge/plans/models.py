@@ -76,10 +76,12 @@ def _encoders(cols: list[str]) -> list:
                           outputCols=[f"{c}_vec" for c in cols], handleInvalid="keep")]
 
 
-def score_profiles(fact: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 200,
+def score_profiles(fact: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 10_000,
                    tol: float = 1e-6) -> DataFrame:
     """Each candidate present in all tests with its score profile (cluster) and the
-    distance to the profile's centre; centres are returned as columns for reading."""
+    distance to the profile's centre; centres are returned as columns for reading.
+
+    Fails rather than return centres that still move after ``max_iter`` iterations."""
     rows = present_in_all(fact).select("Numero_Inscricao", "Ano",
                                        *[F.col(c).cast("double").alias(c) for c in SCORES])
     if rows.limit(1).count() == 0:
@@ -87,6 +89,8 @@ def score_profiles(fact: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 2
     features = VectorAssembler(inputCols=SCORES, outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                    predictionCol="profile").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the centres still move after {max_iter} iterations")
     centres = model.clusterCenters()
     spark = fact.sparkSession
     centre_rows = spark.createDataFrame(

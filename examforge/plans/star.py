@@ -27,7 +27,7 @@ from examforge.operators.joins import bounded_broadcast, decode_columns, join_on
 from examforge.operators.ordering import dense_key
 from examforge.operators.projection import require_columns
 from examforge.operators.versions import latest_version
-from examforge.plans.codebook import latest_labels, latest_labels_of
+from examforge.plans.codebook import latest_labels_of
 from examforge.plans.microdata import absence_flag, mean_score
 
 
@@ -86,9 +86,13 @@ def lookup_dimension(codebook: DataFrame, variable: str, id_col: str, label_col:
     """One row per code of ``variable`` over all years, with the latest year's label.
 
     Codes listed in the dictionary appear whether or not any registration uses them.
+    Spellings of one number, such as 1 and 01, are one code; codes that are not numbers
+    have no key and a row each.
     """
-    return latest_labels(codebook, variable).select(
-        to_code("Valor", "smallint").alias(id_col), F.col("Desc_Valor").alias(label_col))
+    codes = codebook.where(F.col("Nome_Var") == variable).withColumn(id_col, to_code("Valor", "smallint"))
+    return (codes.groupBy(id_col, F.when(F.col(id_col).isNull(), F.col("Valor")).alias("_other"))
+            .agg(F.max(F.struct("Ano", "Desc_Valor")).alias("_latest"))
+            .select(id_col, F.col("_latest.Desc_Valor").alias(label_col)))
 
 
 def typed_fact(keyed: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ dimension agree on every key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,13 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    def write_dataset(self, name: str, make) -> DataFrame:
+    def write_dataset(self, name: str, make, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write (once per input build) and read back a dataset derived from the raw tables."""
-        return self._dataset(name, make)
+        return self._dataset(name, make, partition_by)
 
-    def _dataset(self, name: str, make) -> DataFrame:
+    def _dataset(self, name: str, make, partition_by: Sequence[str] = ()) -> DataFrame:
         if name not in self._made:
-            self._made[name] = self.datasets.materialize(name, self.build, make)
+            self._made[name] = self.datasets.materialize(name, self.build, make, partition_by)
         return self._made[name]
 
     # Dictionary -------------------------------------------------------------------
@@ -116,7 +117,8 @@ class Warehouse:
         return [prefix + name for name in tables]
 
     def refresh(self) -> DataFrame:
-        """Run every step in order and report the row count of each written dataset.
+        """Run every step in order, make the results the current datasets (see
+        ``Datasets.current``), and report the row count of each.
 
         Order: dictionary, then microdata, then dimensions and fact. Within the microdata
         phase the cleaning and the current-version selection are independent jobs over the
@@ -134,6 +136,8 @@ class Warehouse:
         made["dim_attendance"] = self.dim_attendance()
         made["dim_essay_status"] = self.dim_essay_status()
         made["fact_exam"] = self.fact()
+        for name in REFRESH_DATASETS:
+            self.datasets.publish(name, self.build)
         counts = [(name, made[name].count()) for name in REFRESH_DATASETS]
         schema = T.StructType([T.StructField("dataset", T.StringType()),
                                T.StructField("rows", T.LongType())])

@@ -1,8 +1,8 @@
 """Relational serving tables over JDBC.
 
 Credentials are read from the environment (``EXAMFORGE_JDBC_USER`` and
-``EXAMFORGE_JDBC_PASSWORD`` by default), never from code. Writes run in parallel: the
-frame is spread over ``writers`` partitions and each task opens one connection.
+``EXAMFORGE_JDBC_PASSWORD`` by default), never from code. Writes run in parallel: each task
+opens one connection, and ``spark.examforge.jdbc.writers`` bounds how many there are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 URL_CONF = "spark.examforge.jdbc.url"
 URL_ENV = "EXAMFORGE_JDBC_URL"
+WRITERS_CONF = "spark.examforge.jdbc.writers"
 USER_ENV = "EXAMFORGE_JDBC_USER"
 PASSWORD_ENV = "EXAMFORGE_JDBC_PASSWORD"
 
@@ -40,9 +41,11 @@ def connection_properties(user_env: str = USER_ENV, password_env: str = PASSWORD
     return props
 
 
-def _writer(df: DataFrame, url: str, table: str, writers: int, batch_size: int,
+def _writer(df: DataFrame, url: str, table: str, writers: int | None, batch_size: int,
             column_types: dict[str, str] | None = None):
-    writer = (df.repartition(writers).write.format("jdbc")
+    """A JDBC writer with at most ``writers`` tasks; partitions are merged, never shuffled."""
+    writers = writers or int(df.sparkSession.conf.get(WRITERS_CONF, "6"))
+    writer = (df.write.format("jdbc")
               .option("url", url).option("dbtable", table)
               .option("numPartitions", writers).option("batchsize", batch_size)
               .options(**connection_properties()))
@@ -61,13 +64,13 @@ def declared_text_types(url: str, widths: dict[str, int]) -> dict[str, str] | No
     return {c: f"VARCHAR({n})" for c, n in widths.items()}
 
 
-def jdbc_append(df: DataFrame, url: str, table: str, writers: int = 6,
+def jdbc_append(df: DataFrame, url: str, table: str, writers: int | None = None,
                 batch_size: int = 10_000) -> None:
     """Append rows to ``table`` (created on first use); columns are matched by name."""
     _writer(df, url, table, writers, batch_size).mode("append").save()
 
 
-def jdbc_reload(df: DataFrame, url: str, table: str, writers: int = 6,
+def jdbc_reload(df: DataFrame, url: str, table: str, writers: int | None = None,
                 batch_size: int = 10_000, column_types: dict[str, str] | None = None) -> None:
     """Empty ``table`` keeping its definition (TRUNCATE), then load ``df`` into it.
 

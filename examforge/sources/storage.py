@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse datasets."""
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
@@ -167,6 +173,27 @@ class Datasets:
             raise FileNotFoundError(f"dataset {name} has no committed build {build}")
         return self.spark.read.parquet(path)
 
+    def publish(self, name: str, build: str) -> None:
+        """Make the committed ``build`` the current version of dataset ``name``.
+
+        One small file names its folder. It is replaced as a whole, so a reader sees the
+        old version or the new one.
+        """
+        path = self.committed_path(name, build)
+        if path is None:
+            raise FileNotFoundError(f"dataset {name} has no committed build {build}")
+        fs, pointer = _hadoop_fs(self.spark, f"{self.root}/{name}/CURRENT")
+        out = fs.create(pointer, True)
+        try:
+            out.write(bytearray(path.encode("utf-8")))
+        finally:
+            out.close()
+
+    def current(self, name: str) -> DataFrame:
+        """The published version of dataset ``name``, whatever inputs it was built from."""
+        pointer = self.spark.read.text(f"{self.root}/{name}/CURRENT", wholetext=True).first()
+        return self.spark.read.parquet(pointer[0])
+
     def scratch(self, name: str) -> str:
         """A new, unique folder for one run's intermediate or demonstration output."""
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from examforge import spec
 from examforge.plans import models, standings
 from examforge.plans.warehouse import Warehouse
 
@@ -56,6 +58,37 @@ def test_essay_predictor_no_worse_than_the_mean_on_held_out_rows(warehouse):
     assert held["rmse"] <= held["sd"] * 1.02
 
 
+def _candidates(spark, n=4000):
+    """Made-up registrations: girls are absent far more often, and essays follow the first test."""
+    rnd = random.Random(4)
+    rows = []
+    for i in range(n):
+        sex = rnd.choice("FM")
+        tests = [rnd.uniform(300, 800) for _ in range(4)]
+        rows.append((f"{i:012d}", 2023, sex, rnd.randint(1, 5), rnd.random() < (0.9 if sex == "F" else 0.1), 1,
+                     *[1] * 4, *tests, tests[0] + rnd.gauss(0, 20), "a", "b", "c", rnd.choice(["SP", "RJ"])))
+    names = ["Numero_Inscricao", "Ano", "Sexo", "ID_Cor_Raca", "Flag_Falta", "ID_Status_Redacao",
+             *spec.FACT_ATTENDANCE, *models.SCORES, "Tipo_Escola", "Dep_Adm", "Localizacao", "Sigla_UF"]
+    return spark.createDataFrame(rows, names)
+
+
+def test_absence_risk_finds_a_planted_cause(spark):
+    scored = models.absence_risk(_candidates(spark)).where("held_out")
+    right = scored.agg(F.avg(((F.col("absence_probability") > 0.5) == F.col("Flag_Falta")).cast("int"))).first()[0]
+    assert right > 0.85  # a model that learned nothing gets half of them
+
+
+def test_essay_predictor_finds_a_planted_relation(spark):
+    held = models.essay_predictions(_candidates(spark)).where("held_out").agg(
+        F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"), F.stddev_pop("Nota_Redacao").alias("sd")).first()
+    assert held["rmse"] < 0.25 * held["sd"]
+
+
+def test_score_profiles_fail_if_centres_still_move(warehouse):
+    with pytest.raises(RuntimeError):
+        models.score_profiles(warehouse.fact(), k=5, max_iter=1)
+
+
 def test_approximate_quantiles_within_rank_error(spark, warehouse):
     fact = warehouse.fact()
     approx = {(r["Ano"], r["subject"]): r for r in standings.score_quantiles_approx(fact).collect()}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from oracle import data_dir
-from examforge.plans import reports, star, warehouse
+from examforge.operators import joins
+from examforge.operators.ranking import value_histogram
+from examforge.plans import audits, reports, standings, star, warehouse
 from examforge.plans.microdata import clean_microdata
 from examforge.sources.tables import read_table
 
@@ -48,10 +50,26 @@ def test_year_partitioned_write_has_no_exchange(spark):
 
 
 def test_rank_in_state_windows_only_over_the_histogram(spark):
-    from examforge.plans import standings
     w = warehouse.Warehouse(spark, data_dir("sf0.001"))
-    plan = standings.candidate_rank_in_state(w.fact_with_school(["Sigla_UF"]))._jdf \
+    fact = w.fact_with_school(["Sigla_UF"])
+    plan = value_histogram(fact, ["Ano", "Sigla_UF"], "Nota_Media", descending=True)._jdf \
         .queryExecution().optimizedPlan().toString()
     window_at = plan.index("Window [")
     # The window's input is an aggregate of (year, state, value) counts, not the rows.
     assert "Aggregate [Ano" in plan[window_at:]
+    # The histogram is written once; the rows look their rank up without being shuffled.
+    ranked = _plan(standings.candidate_rank_in_state(fact))
+    assert "Window" not in ranked and "Exchange hashpartitioning" not in ranked and "Aggregate" not in ranked
+
+
+def test_size_check_counts_rows_and_bytes(spark):
+    df = spark.range(0, 1000, 1, 4)
+    assert joins.is_small(df, 1000) and not joins.is_small(df, 999)
+    assert joins.is_small(df, 1000, 8000) and not joins.is_small(df, 1000, 7999)
+
+
+def test_repeat_audit_shuffles_no_whole_lines(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "exam_rows")
+    deliveries = read_table(spark, data_dir("sf0.001"), "exam_deliveries")
+    plan = audits.registration_repeats(raw, deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert all("NU_NOTA_MT" not in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)

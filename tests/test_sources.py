@@ -97,6 +97,18 @@ def test_jdbc_reload_is_idempotent_and_append_adds(spark):
     assert jdbc_row_count(spark, url, "t_append") == 6
 
 
+def test_the_current_version_is_the_published_one(spark, scratch):
+    data = Datasets(spark, scratch)
+    data.write(spark.range(3), "numbers", "old")
+    data.publish("numbers", "old")
+    data.write(spark.range(5), "numbers", "new")
+    assert data.current("numbers").count() == 3  # written, but not yet published
+    data.publish("numbers", "new")
+    assert data.current("numbers").count() == 5
+    with pytest.raises(FileNotFoundError):
+        data.publish("numbers", "never written")
+
+
 def test_datasets_commit_and_reuse(spark, scratch):
     ds = Datasets(spark, f"file://{scratch}/warehouse")
     calls = []
