@@ -61,17 +61,26 @@ def fit_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarra
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, values in texts(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": [features(t).tobytes() for t in values]})
+            rows = [features(t) for t in values]
+            used = [np.flatnonzero(x) for x in rows]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "spots": [u.astype(np.uint16).tobytes() for u in used],
+                                "x": [x[u].tobytes() for x, u in zip(rows, used, strict=True)]})
 
     targets = sample_bound(voted, training_rows).select("doc_id", posterior.alias("p")).dropDuplicates(["doc_id"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (sample_bound(docs.select("doc_id", "text"), training_rows)
-            .mapInPandas(sampled, f"doc_id {kind}, x binary").join(targets, "doc_id")
-            .orderBy("doc_id").select("x", "p").limit(2 * training_rows).toPandas())
+            .mapInPandas(sampled, f"doc_id {kind}, spots binary, x binary").join(targets, "doc_id")
+            .orderBy("doc_id").select("spots", "x", "p").limit(2 * training_rows).toPandas())
+    weights = np.zeros(BUCKETS + 1, dtype=np.float32)
     if rows.empty:
-        return np.zeros(BUCKETS + 1, dtype=np.float32)
-    x = np.frombuffer(b"".join(map(bytes, rows["x"])), dtype=np.float32).reshape(len(rows), BUCKETS)
-    return logistic(x, rows["p"].to_numpy(np.float32))
+        return weights
+    # Few features occur in a text, and many in none: only those that do are sent and trained.
+    used, column = np.unique(np.frombuffer(b"".join(map(bytes, rows["spots"])), np.uint16), return_inverse=True)
+    x = np.zeros((len(rows), len(used)), dtype=np.float32)
+    x[np.repeat(np.arange(len(rows)), rows["spots"].map(len) // 2), column] = np.frombuffer(
+        b"".join(map(bytes, rows["x"])), np.float32)
+    weights[np.append(used, BUCKETS)] = logistic(x, rows["p"].to_numpy(np.float32))
+    return weights
 
 
 def classify(docs: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
