@@ -14,15 +14,18 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examforge import spec
 from examforge.plans import codebook as cb
 from examforge.plans import star
 from examforge.plans.microdata import clean_microdata
+from examforge.sources.csv import csv_scan
 from examforge.sources.storage import Datasets, input_fingerprint
 from examforge.sources.tables import (DICTIONARY_SHEETS, EXAM_DELIVERIES, EXAM_ROWS, RAW_TABLES,
                                       read_table, table_path)
+from examforge.sources.workbook import workbook_scan
 
 # Datasets of a refresh, in the order they are written.
 REFRESH_DATASETS = ["codebook", "microdata", "dim_school", "dim_ethnicity", "dim_attendance",
@@ -144,6 +147,43 @@ class Warehouse:
         return self.spark.createDataFrame(counts, schema)
 
 
+class DeliveredWarehouse(Warehouse):
+    """The same datasets, derived from one folder of delivered files instead of raw tables.
+
+    The folder holds the microdata as ``.csv`` files and the dictionaries as ``.xlsx``
+    workbooks, named as in the deliveries. Each kind is read once into a raw dataset, which
+    a restarted refresh reuses. A file counts as delivered at its modification time.
+    """
+
+    def __init__(self, spark: SparkSession, files_dir: str, datasets: Datasets | None = None):
+        self.spark = spark
+        self.files_dir = files_dir
+        self.datasets = datasets or Datasets(spark)
+        self.build = input_fingerprint(spark, [files_dir], "delivered files")
+        self._made: dict[str, DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        read = {EXAM_ROWS: lambda: csv_scan(self.spark, self.files_dir, file_pattern="*.csv"),
+                DICTIONARY_SHEETS: lambda: workbook_scan(self.spark, self.files_dir, file_pattern="*.xlsx"),
+                EXAM_DELIVERIES: self._deliveries}
+        return self._dataset(f"raw_{name}", read[name])
+
+    def _deliveries(self) -> DataFrame:
+        """One row per CSV file, also for files without lines; their exam year is NULL."""
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(self.files_dir)
+                 .select(F.col("_metadata.file_name").alias(spec.SOURCE_FILE),
+                         F.col("modificationTime").alias("delivered_at")))
+        years = (self.raw(EXAM_ROWS).groupBy(spec.SOURCE_FILE)
+                 .agg(F.min(F.col("NU_ANO").try_cast("int")).alias("exam_year")))
+        return files.join(years, spec.SOURCE_FILE, "left").select(spec.SOURCE_FILE, "exam_year", "delivered_at")
+
+    def refresh(self) -> DataFrame:
+        """Read the delivered files, then refresh as ``Warehouse`` does."""
+        for name in RAW_TABLES:
+            self.raw(name)
+        return super().refresh()
+
+
 # Jobs: each takes a session and the folder of raw tables and returns a DataFrame.
 
 def run_codebook_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,5 +247,5 @@ def run_codebook_conflict_audit(spark: SparkSession, tables_dir: str) -> DataFra
             .select("Ano", "Nome_Var", "Valor", "labels", "first_label"))
 
 
-__all__ = [name for name in dir() if name.startswith("run_")] + ["Warehouse", "REFRESH_DATASETS"]
+__all__ = [name for name in dir() if name.startswith("run_")] + ["Warehouse", "DeliveredWarehouse", "REFRESH_DATASETS"]
 
