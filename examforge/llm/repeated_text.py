@@ -88,7 +88,7 @@ def factor_arrays(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
 
 
 def _edges(length: int):
-    """Compares the stretches of whole buckets and yields the repeated spans of the single ones."""
+    """Compares the stretches of whole blocks and yields the repeated spans of the single ones."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows["bytes"].str.len().to_numpy()
         data = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
@@ -109,15 +109,17 @@ def _edges(length: int):
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             keys = rows[["bucket", "i", "j"]].to_numpy()
-            heads = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)  # where a bucket starts
+            heads = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)  # where a block starts
             size, begin = np.append(0, rows["bytes"].str.len().cumsum()), 0
             for head, after in zip(heads, heads[1:], strict=False):
-                if size[after] - size[begin] > BLOCK and head > begin:
+                # Blocks of one bucket share stretches, which would meet themselves in one comparison.
+                again = head > begin and keys[head, 0] == keys[head - 1, 0]
+                if again or size[after] - size[begin] > BLOCK and head > begin:
                     yield compare(rows.iloc[begin:head].reset_index(drop=True))
                     begin = head
             if len(rows) and heads[-1] > begin:
                 yield compare(rows.iloc[begin:heads[-1]].reset_index(drop=True))
-            held = rows.iloc[heads[-1]:] if len(rows) else None  # the last bucket may go on
+            held = rows.iloc[heads[-1]:] if len(rows) else None  # the last block may go on
         if held is not None:
             yield compare(held.reset_index(drop=True))
 
