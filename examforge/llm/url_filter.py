@@ -6,7 +6,7 @@ read, and only possible hits meet the exact list in a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +30,17 @@ class Rule(NamedTuple):
 
 RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
-#: Terms in a host name whose pages are listed.
-LISTED_TERMS = ("casino", "poker", "betting", "porn", "xxx", "viagra", "pills", "warez")
+#: Terms anywhere in a host name whose pages are listed.
+LISTED_TERMS = ("casino", "poker", "betting", "gambling", "jackpot", "sportsbook", "porn", "xxx", "hentai", "adserv",
+                "doubleclick", "popunder", "viagra", "pharmacy", "pills", "linkfarm", "warez")
+#: Words that do so only if they stand alone between dots, hyphens or digits: ordinary names hold them as parts.
+LISTED_WORDS = {
+    "gambling": "bet bets bingo blackjack gamble lotto lottery roulette slots wager",
+    "adult": "adult adults camgirls erotic erotica escort escorts fetish milf naked nude nudes sex sexy",
+    "advertising and tracking": "ads advert adverts advertising affiliate banners clicks telemetry track tracker trackers tracking",
+    "pharmacy": "cialis levitra meds pharma pill tramadol xanax",
+    "spam": "spam spammer spammers",
+}
 
 
 def _rest(url: Column) -> Column:
@@ -88,9 +97,11 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RUL
                         hit.alias("listed"))
 
 
-def pages_on_listed_hosts(pages: DataFrame, terms: Sequence[str] = LISTED_TERMS) -> DataFrame:
-    """The URLs of ``pages`` whose host names one of ``terms``: a list to start from."""
-    return pages.select("url").where(host_of(F.col("url")).rlike("|".join(terms)))
+def pages_on_listed_hosts(pages: DataFrame, terms: Sequence[str] = LISTED_TERMS,
+                          words: Iterable[str] = tuple(" ".join(LISTED_WORDS.values()).split())) -> DataFrame:
+    """The URLs of ``pages`` whose host holds one of ``terms``, or one of ``words`` alone: a list to start from."""
+    alone = rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+    return pages.select("url").where(host_of(F.col("url")).rlike("|".join([*terms, alone])))
 
 
 def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

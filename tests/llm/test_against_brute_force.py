@@ -159,6 +159,16 @@ def test_url_rules(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_pages_on_unwanted_hosts_are_listed(spark):
+    # Made-up hosts: one or more of each category, then ordinary ones that hold such words as parts.
+    unwanted = ["lucky-slots.net", "bet.a.org", "mycasino24.com", "nude-pics.net", "ads.b.com", "x.tracking.io",
+                "online-pharmacy.biz", "spam1.c.net"]
+    wanted = ["downloads.net", "alphabet.com", "essex.gov.uk", "roads.org", "trackside-cafe.com", "adulthood.edu", "a.ad"]
+    pages = spark.createDataFrame([(f"http://{h}/x",) for h in unwanted + wanted], "url string")
+    found = {r.url for r in url_filter.pages_on_listed_hosts(pages).collect()}
+    assert found == {f"http://{h}/x" for h in unwanted}
+
+
 def test_templates(spark):
     item = spark.createDataFrame([(1, "say Anna has 3 apples and Anna gives 3 kg to Bob today")], "item_id long, text string")
     docs = spark.createDataFrame([
