@@ -5,6 +5,9 @@ copied with other numbers or names has the same template. Documents and benchmar
 are joined on hashed five-word template windows. A pair counts if the windows cover
 enough of the item and its slots are filled consistently: one value of the item always
 stands for one value of the document.
+
+The plain lower-cased words are joined in the same way. They find copies whose letter case
+hides the names, and a long unbroken quote counts even if it is a small part of the item.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from examforge.llm.common import checkpointed, documents
 
 #: Words in a window, and the share of an item's words that windows must cover.
 WINDOW, COVERED = 5, 0.8
+#: Words of an item in an unbroken run that count whatever share of the item they are.
+QUOTE = 13
 #: Rows of a side that may be broadcast: 16 to 24 bytes each.
 BROADCAST_ROWS = 1_000_000
 NAME, NUMBER, UNIT = "\u0002", "\u0003", "\u0004"
@@ -48,6 +53,26 @@ def windows(words: Column) -> Column:
         F.array().cast("array<long>"))
 
 
+def _all_windows(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """``key``, n_words, ``at``, h and plain: the windows of the templates, and those of the plain words."""
+    found = []
+    for plain, words in ((False, template(F.col("text"))), (True, values(F.lower("text")))):
+        # The words are a column of their own: an expression inside a lambda runs for every word.
+        each = rows.select(key, words.alias("words")).select(
+            key, F.size("words").alias("n_words"), F.posexplode(windows(F.col("words"))).alias(at, "h"))
+        # Turned bits keep plain windows from meeting templates.
+        found.append(each.withColumns({"h": F.bitwise_not("h") if plain else F.col("h"), "plain": F.lit(plain)}))
+    return found[0].union(found[1])
+
+
+def _quoted() -> Column:
+    """Whether the sorted ``places`` (shift, at) hold ``QUOTE`` words in a row at one shift."""
+    places, more = F.col("places"), QUOTE - WINDOW
+    return F.exists(F.transform(places, lambda p, i: F.coalesce(
+        (F.get(places, i + more)["shift"] == p["shift"]) & (F.get(places, i + more)["at"] == p["at"] + more),
+        F.lit(False))), lambda found: found)
+
+
 def _small(df: DataFrame) -> bool:
     """Whether a checkpointed table has few enough rows to be broadcast."""
     return df.count() <= BROADCAST_ROWS
@@ -56,17 +81,15 @@ def _small(df: DataFrame) -> bool:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """doc_id, item_id and coverage of every benchmark item (item_id, text) found in a document.
 
+    A verbatim quote of ``QUOTE`` words is enough, also with a coverage under ``covered``.
     Items and documents of fewer than five words match nothing, as do null texts. Rows that
     repeat a document or an item give one row per pair of ids. Rows without an id are skipped.
     """
-    items = benchmark.where("item_id is not null").select("item_id", template(F.col("text")).alias("item_words"),
-                                                          values(F.col("text")).alias("item_values"))
-    item_windows = checkpointed(items.select(
-        "item_id", F.size("item_words").alias("n_words"), F.posexplode(windows(F.col("item_words"))).alias("at", "h")))
+    benchmark = benchmark.where("item_id is not null").select("item_id", "text")
+    items = benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"))
+    item_windows = checkpointed(_all_windows(benchmark, "item_id", "at"))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    # The words are a column of their own: an expression inside a lambda runs for every word.
-    hashes = (docs.select("doc_id", template(F.col("text")).alias("words"))
-              .select("doc_id", F.posexplode(windows(F.col("words"))).alias("there", "h")))
+    hashes = _all_windows(docs, "doc_id", "there").select("doc_id", "there", "h")
     if _small(item_windows):
         hits = hashes.join(F.broadcast(item_windows), "h")
     else:  # drop nearly all windows without a shuffle, then join the rest
@@ -74,18 +97,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
         hits = passed.join(item_windows, "h")
     words_hit = F.size(F.array_distinct(F.flatten(F.transform(
         F.collect_set("at"), lambda at: F.sequence(at, at + (WINDOW - 1))))))
-    pairs = checkpointed(hits.groupBy("doc_id", "item_id").agg(
-        (words_hit / F.max("n_words")).alias("coverage"), F.collect_set(F.col("there") - F.col("at")).alias("shifts"))
-                         .where(F.col("coverage") >= covered))
-
-    # Only documents with a pair are read again, to compare what fills the slots.
+    matches = checkpointed(
+        hits.groupBy("doc_id", "item_id", "plain").agg(
+            (words_hit / F.max("n_words")).alias("coverage"),
+            F.sort_array(F.collect_set(F.struct((F.col("there") - F.col("at")).alias("shift"), "at"))).alias("places"))
+        .where((F.col("coverage") >= covered) | (F.col("plain") & _quoted()))
+        .select("doc_id", "item_id", "plain", "coverage", F.array_distinct("places.shift").alias("shifts")))
+    verbatim = matches.where("plain").select("doc_id", "item_id", "coverage")
+    pairs = matches.where("not plain").drop("plain")
+
+    # Only documents with a pair of templates are read again, to compare what fills the slots.
     named = pairs.join(items.dropDuplicates(["item_id"]), "item_id")
     suspects = docs.join(F.broadcast(pairs.select("doc_id").distinct()), "doc_id", "left_semi") if _small(pairs) \
         else docs.join(pairs.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
     read = suspects.dropDuplicates(["doc_id", "text"]).select(
         "doc_id", template(F.col("text")).alias("words"), values(F.col("text")).alias("values"))
-    return (read.join(named, "doc_id").where(slots_agree()).groupBy("doc_id", "item_id")
-            .agg(F.max("coverage").alias("coverage")))
+    return (read.join(named, "doc_id").where(slots_agree()).select("doc_id", "item_id", "coverage")
+            .union(verbatim).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage")))
 
 
 def slots_agree() -> Column:

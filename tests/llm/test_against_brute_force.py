@@ -179,6 +179,18 @@ def test_templates(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, item).collect()} == {1, 2}
 
 
+def test_copies_in_other_case_and_long_quotes_are_leaks(spark):
+    # Made-up item with many capitalised nouns.
+    text = ("der Hund und die Katze sehen den Vogel auf dem Dach und der Mann ruft die Frau aus dem Haus weil das Kind "
+            "im Garten den Ball sucht")
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    words = text.split()
+    docs = spark.createDataFrame([
+        (1, f"so {text.lower()} ok"), (2, text.upper()), (3, "x y " + " ".join(words[4:19]) + " z"),
+        (4, " z ".join(" ".join(words[i:i + 9]) for i in (0, 18))), (5, " ".join(words[:9]))], "doc_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {1, 2, 3}
+
+
 def test_leaks_are_found_without_a_broadcast(spark, data_root, monkeypatch):
     docs, items = documents(spark, f"{data_root}/sf0.001"), spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet")
     usual = {tuple(r) for r in decontamination.find_leaks(docs, items).collect()}
