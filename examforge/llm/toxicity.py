@@ -102,6 +102,7 @@ class Grammar:
     def __init__(self, stems: Mapping[str, str]):
         self.stems, self.classes = stems, word_classes()
         self.heads = frozenset(s[:SHORTEST] for s in stems)
+        self.threats = frozenset(GRAMMAR["threat"].split())
 
     def _stem(self, word: str) -> str | None:
         return next((word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1) if word[:n] in self.stems), None)
@@ -112,9 +113,9 @@ class Grammar:
         if not text:
             return out
         lower = text.lower()
-        words = {w for w in set(WORD.findall(lower)) if w[:SHORTEST] in self.heads}
-        abusive = {w: self.stems[stem] for w in words if (stem := self._stem(w))}
-        if not abusive:  # without abuse, threats are everyday words
+        words = set(WORD.findall(lower))
+        abusive = {w: self.stems[stem] for w in words if w[:SHORTEST] in self.heads and (stem := self._stem(w))}
+        if not abusive and self.threats.isdisjoint(words):  # nothing that the grammar could find
             return out
         for clause in CLAUSE.split(lower):
             state = (0,) * 3

@@ -211,6 +211,14 @@ def test_toxicity_of_held_out_texts(spark, data_root):
     assert found.loc[found["toxic"] == 0, "predicted"].mean() < 0.04
 
 
+def test_threats_count_without_an_insult(spark):
+    # Made-up texts. The same words are a threat only when they are aimed at someone.
+    kinds = [("you I will kill", 1), ("to kill time I will ask you", 0), ("a quiet day", 0)]
+    docs = spark.createDataFrame([(i, *kinds[i % 3]) for i in range(150)], "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs.where("doc_id < 3"), toxicity.learn(docs)).collect()
+    assert {r.doc_id: (r.findings, r.predicted) for r in found} == {0: (["aimed_threat"], 1), 1: (["threat"], 0), 2: ([], 0)}
+
+
 def test_quality_of_labelled_texts(spark, data_root):
     found = quality_rules.run_quality_rules(spark, f"{data_root}/sf0.01").join(
         labels(spark, f"{data_root}/sf0.01"), "doc_id").where("not base_failed").toPandas()
