@@ -161,6 +161,11 @@ def listing(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
 
 
+def count_of(rank: int) -> Column:
+    """How many of the found spans are of the pattern at ``rank``."""
+    return F.size(F.filter("spans", lambda span: span["rank"] == rank)).cast("long")
+
+
 def new_ledger(spark: SparkSession) -> str:
     """A folder for a ledger of this run, beside the session's checkpoints."""
     return f"{checkpoint_root(spark).rstrip('/')}/secret-ledger-{uuid.uuid4().hex}"
@@ -170,7 +175,6 @@ def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in all documents: how many of each basic kind, their digest, and all spans."""
     found = scan(documents(spark, tables_dir), new_ledger(spark))
     base = F.filter("spans", lambda s: s["rank"] < len(BASE))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{p.kind}")
-              for i, p in enumerate(BASE)]
+    counts = [count_of(i).alias(f"n_{p.kind}") for i, p in enumerate(BASE)]
     return found.select("doc_id", *counts, F.sha2(listing(base), 256).alias("base_sha256"),
                         listing(F.col("spans")).alias("spans"))
