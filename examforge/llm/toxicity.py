@@ -1,9 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are read as classes: insult, threat, target, negation, speech (someone is quoted)
-or other. Three small transducers rewrite the classes from left to right, and their
-composition is one machine that turns a clause into findings: an insult aimed at a
-target weighs differently from a bare, a denied or a quoted one. The lexicon of insults
+or other. Small transducers rewrite the classes, composed into one machine that reads a
+clause from the left and one that reads it from the right, since a target or a mark of
+reported speech may stand on either side. An insult aimed at a target weighs differently
+from a bare, a denied or a quoted one. The lexicon of insults
 is learned as word stems from labelled texts, so inflected forms count, and so are the
 weights of the findings.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from examforge.llm.common import documents, labels, logistic, sample_bound, texts
 
 #: Least and most letters of a stem: words with the same first letters share an entry.
+#: Shorter words are entries of their own.
 SHORTEST, LONGEST = 4, 9
 #: Labelled rows that the lexicon and the weights are learned from, at most.
 LABELLED_ROWS = 20_000
@@ -40,12 +42,18 @@ CLAUSE = re.compile(r"[.!?;\n]+")
 #: A transducer: state -> class read -> (next state, class written). Classes without an
 #: entry are written as they are; "*" gives their next state.
 Transducer = Mapping[int, Mapping[str, tuple[int, str]]]
-NEGATED: Transducer = {
-    0: {"negation": (3, "other"), "*": (0, "")},
-    3: {"insult": (0, "denied"), "threat": (0, "denied"), "negation": (3, "other"), "*": (2, "")},
-    2: {"insult": (0, "denied"), "threat": (0, "denied"), "negation": (3, "other"), "*": (1, "")},
-    1: {"insult": (0, "denied"), "threat": (0, "denied"), "negation": (3, "other"), "*": (0, "")},
-}
+
+
+def soon_after(mark: str, insult: str, threat: str, reach: int = 3) -> Transducer:
+    """Rewrites an insult or threat that comes within ``reach`` words after a ``mark``."""
+    table = {0: {mark: (reach, "other"), "*": (0, "")}}
+    for left in range(1, reach + 1):
+        table[left] = {"insult": (0, insult), "threat": (0, threat), mark: (reach, "other"), "*": (left - 1, "")}
+    return table
+
+
+NEGATED = soon_after("negation", "denied", "denied")
+AIMED_BEFORE = soon_after("target", "aimed_insult", "aimed_threat")
 REPORTED: Transducer = {
     0: {"speech": (1, "other"), "*": (0, "")},
     1: {"insult": (1, "quoted"), "threat": (1, "quoted"), "speech": (1, "other"), "*": (1, "")},
@@ -75,7 +83,18 @@ def composed(*machines: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[t
     return table
 
 
-GRAMMAR_TABLE = composed(REPORTED, NEGATED, AIMED)
+FROM_LEFT, FROM_RIGHT = composed(REPORTED, NEGATED, AIMED), composed(REPORTED, AIMED_BEFORE)
+#: What counts if the two directions differ: the first of these.
+STRONGEST = ("quoted", "denied", "aimed_insult", "aimed_threat", "insult", "threat", "slight", "target", "negation", "speech", "other")
+
+
+def written(table: Mapping, classes: list[str]) -> list[str]:
+    """What a composed machine writes for the classes of a clause."""
+    state, out = min(table)[0], []
+    for start in classes:
+        state, after = table[state, start]
+        out.append(after)
+    return out
 
 
 @dataclass(frozen=True)
@@ -93,7 +112,8 @@ def word_classes() -> dict[str, str]:
 
 def stems_of(text: str | None) -> set[str]:
     """Every possible stem of the words of a text."""
-    return {w[:n] for w in set(WORD.findall((text or "").lower())) for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+    return {w[:n] for w in set(WORD.findall((text or "").lower()))
+            for n in range(min(len(w), SHORTEST), min(len(w), LONGEST) + 1)}
 
 
 class Grammar:
@@ -105,7 +125,8 @@ class Grammar:
         self.threats = frozenset(GRAMMAR["threat"].split())
 
     def _stem(self, word: str) -> str | None:
-        return next((word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1) if word[:n] in self.stems), None)
+        lengths = range(min(len(word), SHORTEST), min(len(word), LONGEST) + 1)
+        return next((word[:n] for n in lengths if word[:n] in self.stems), None)
 
     def findings(self, text: str | None) -> np.ndarray:
         """Which ``FINDINGS`` a text has (1 or 0 each)."""
@@ -118,11 +139,11 @@ class Grammar:
         if not abusive and self.threats.isdisjoint(words):  # nothing that the grammar could find
             return out
         for clause in CLAUSE.split(lower):
-            state = (0,) * 3
-            for word in WORD.findall(clause):
-                state, written = GRAMMAR_TABLE[state, abusive.get(word) or self.classes.get(word, "other")]
-                if written in FINDINGS:
-                    out[FINDINGS.index(written)] = 1
+            classes = [abusive.get(word) or self.classes.get(word, "other") for word in WORD.findall(clause)]
+            if any(c in ("insult", "threat", "slight") for c in classes):
+                both = zip(written(FROM_LEFT, classes), written(FROM_RIGHT, classes[::-1])[::-1], strict=True)
+                for found in {min(pair, key=STRONGEST.index) for pair in both}.intersection(FINDINGS):
+                    out[FINDINGS.index(found)] = 1
         out[FINDINGS.index("several")] = len(abusive) > 1
         return out
 
