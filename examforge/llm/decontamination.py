@@ -12,6 +12,8 @@ hides the names, and a long unbroken quote counts even if it is a small part of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ QUOTE = 13
 BROADCAST_ROWS = 1_000_000
 NAME, NUMBER, UNIT = "\u0002", "\u0003", "\u0004"
 NUMBERS = r"\d+(?:[.,]\d+)*"
-#: A capitalised word in the middle of a sentence.
-NAMES = r"\p{Lu}(?<=[\p{L}\d,;] .)\p{Ll}+"
+#: A capitalised word in the middle of a sentence, whatever capitals follow.
+NAMES = r"\p{Lu}(?<=[\p{L}\d,;] .)\p{Lu}*\p{Ll}\p{L}*"
 UNITS = ("km|kg|mg|cm|mm|ml|m|g|l|s|h|min|hours?|minutes?|seconds?|days?|weeks?|years?|miles?|feet|inch(?:es)?|pounds?|"
          "meters?|metres?|litres?|liters?|grams?|dollars?|euros?|cents?|percent")
 
@@ -45,14 +47,26 @@ def values(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{NUMBERS}|\p{{L}}+"), F.lit(0))
 
 
-def windows(words: Column) -> Column:
-    """A hash of every run of ``WINDOW`` words; none for shorter texts."""
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    return F.when(F.size(words) >= WINDOW, F.transform(
-        starts, lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(WINDOW)]))).otherwise(
+def windows(words: Column, size: int = WINDOW) -> Column:
+    """A hash of every run of ``size`` words; none for shorter texts."""
+    starts = F.sequence(F.lit(1), F.size(words) - (size - 1))
+    return F.when(F.size(words) >= size, F.transform(
+        starts, lambda i: F.xxhash64(*[F.element_at(words, i + k) for k in range(size)]))).otherwise(
         F.array().cast("array<long>"))
 
 
+def _short_windows(rows: DataFrame, key: str, at: str, sizes: Sequence[int], whole: bool) -> DataFrame:
+    """As ``_all_windows``, for items of fewer than ``WINDOW`` plain words: they are one window each."""
+    words = rows.select(key, values(F.lower("text")).alias("words"))
+    found = words.select(key, F.size("words").alias("n_words"), F.lit(0).alias(at), F.lit(0).cast("long").alias("h"),
+                         F.lit(True).alias("plain")).limit(0)
+    for size in sizes:
+        some = words.where(F.size("words") == size) if whole else words
+        each = some.select(key, F.size("words").alias("n_words"), F.posexplode(windows(F.col("words"), size)).alias(at, "h"))
+        found = found.union(each.withColumns({"h": F.bitwise_not("h"), "plain": F.lit(True)}))
+    return found
+
+
 def _all_windows(rows: DataFrame, key: str, at: str) -> DataFrame:
     """``key``, n_words, ``at``, h and plain: the windows of the templates, and those of the plain words."""
     found = []
@@ -82,14 +96,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     """doc_id, item_id and coverage of every benchmark item (item_id, text) found in a document.
 
     A verbatim quote of ``QUOTE`` words is enough, also with a coverage under ``covered``.
-    Items and documents of fewer than five words match nothing, as do null texts. Rows that
-    repeat a document or an item give one row per pair of ids. Rows without an id are skipped.
+    An item of fewer than five words counts only if a document has these very words in a row;
+    null texts and texts without a word match nothing. Rows that repeat a document or an item
+    give one row per pair of ids. Rows without an id are skipped.
     """
     benchmark = benchmark.where("item_id is not null").select("item_id", "text")
     items = benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"))
-    item_windows = checkpointed(_all_windows(benchmark, "item_id", "at"))
+    n_words = F.size(values(F.lower("text")))
+    short = sorted(r[0] for r in benchmark.select(n_words).where(n_words.between(1, WINDOW - 1)).distinct().collect())
+    item_windows = checkpointed(_all_windows(benchmark, "item_id", "at")
+                                .union(_short_windows(benchmark, "item_id", "at", short, whole=True)))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    hashes = _all_windows(docs, "doc_id", "there").select("doc_id", "there", "h")
+    hashes = _all_windows(docs, "doc_id", "there")
+    if short:
+        hashes = hashes.union(_short_windows(docs, "doc_id", "there", short, whole=False))
+    hashes = hashes.select("doc_id", "there", "h")
     if _small(item_windows):
         hits = hashes.join(F.broadcast(item_windows), "h")
     else:  # drop nearly all windows without a shuffle, then join the rest
@@ -99,7 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
         F.collect_set("at"), lambda at: F.sequence(at, at + (WINDOW - 1))))))
     matches = checkpointed(
         hits.groupBy("doc_id", "item_id", "plain").agg(
-            (words_hit / F.max("n_words")).alias("coverage"),
+            F.least(F.lit(1.0), words_hit / F.max("n_words")).alias("coverage"),
             F.sort_array(F.collect_set(F.struct((F.col("there") - F.col("at")).alias("shift"), "at"))).alias("places"))
         .where((F.col("coverage") >= covered) | (F.col("plain") & _quoted()))
         .select("doc_id", "item_id", "plain", "coverage", F.array_distinct("places.shift").alias("shifts")))

@@ -149,6 +149,46 @@ def test_secrets_and_ledger(spark):
     assert clean[0] == "[secret], Token:'abc' [secret]\"" and clean[5] == "no secrets"
 
 
+def test_secrets_of_every_document(spark, data_root):
+    folder = f"{data_root}/odd"
+    expected = {}
+    for r in documents(spark, folder).collect():
+        found = plain_spans(r.text or "")
+        kinds = [span.split(":")[0] for span in found.split(",")]
+        expected[r.doc_id] = (*[kinds.count(k) for k in ("assign", "access", "hex")], hashlib.sha256(found.encode()).hexdigest())
+    rows = secret_scan.run_secret_scan(spark, folder).collect()
+    assert {r.doc_id: tuple(r)[1:5] for r in rows} == expected
+    assert sum(e[0] for e in expected.values()) > 0
+
+
+def test_base_counts_of_every_document(spark, data_root):
+    folder = f"{data_root}/odd"
+    expected = {}
+    for r in documents(spark, folder).collect():
+        text = r.text or ""
+        words, lines = re.findall("[^ \t\n\v\f\r]+", text), [x for x in text.split("\n") if x.strip(" \t\v\f\r")]
+        often = Counter(zip(words, words[1:], words[2:], strict=False))
+        again = {i + k for i in range(len(words) - 2) if often[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        expected[r.doc_id] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                              len(again), len(words) < 50 or 100 * len(again) > 50 * len(words))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    rows = quality_rules.run_quality_rules(spark, folder).select("doc_id", *columns).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
+
+
+def test_rules_of_every_url(spark, data_root):
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
+             ("com", "/de/", "block")]
+    folder = f"{data_root}/odd"
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect()}
+    for r in url_filter.run_url_filter(spark, folder).collect():
+        parts = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", urls[r.page_id] or "")
+        host, path = ("".join(c.lower() if c.isascii() else c for c in parts[1]), parts[2]) if parts else ("", "")
+        fits = [(len(h) + len(p), h + p, v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+        assert (r.host, r.path) == (host, path)
+        assert r.rule == (max(fits)[1] if fits else None) and (not fits or r.verdict == max(fits)[2])
+
+
 def test_url_rules(spark):
     urls = {"http://a.example.org/es/1": "block", "http://a.example.org/en/12": "block", "http://org/x": "allow",
             "https://x.com/fr/?q": "allow", "https://X.COM/de/1": "block", "http://notcom/de/": "allow",
@@ -179,6 +219,16 @@ def test_templates(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, item).collect()} == {1, 2}
 
 
+def test_names_with_inner_capitals_and_short_items(spark):
+    items = spark.createDataFrame([(1, "today Danny DeVito has 3 apples and Danny gives 3 kg to McCoy now"), (2, "Who was Ada?")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "so today Karl LeBlanc has 5 apples and Karl gives 5 kg to Ng now"),
+        (2, "so today Karl LeBlanc has 5 apples and Emil gives 7 kg to Ng now"),  # equal slots, unequal values
+        (3, "and who was ada then"), (4, "who was it, Ada?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (3, 2)}
+
+
 def test_copies_in_other_case_and_long_quotes_are_leaks(spark):
     # Made-up item with many capitalised nouns.
     text = ("der Hund und die Katze sehen den Vogel auf dem Dach und der Mann ruft die Frau aus dem Haus weil das Kind "
@@ -211,6 +261,17 @@ def test_toxicity_of_held_out_texts(spark, data_root):
     assert found.loc[found["toxic"] == 0, "predicted"].mean() < 0.04
 
 
+def test_targets_and_speech_count_on_either_side():
+    # Made-up sentences; "moron" and "git" are the whole lexicon.
+    grammar = toxicity.Grammar({"moro": "insult", "git": "insult"})
+    expected = {"I will kill you": "aimed_threat", "you I will kill": "aimed_threat", "to kill time I will ask you": "threat",
+                "'moron', he said": "quoted", "he said 'moron'": "quoted", "you are not a moron": "denied",
+                "what morons": "insult", "you git": "aimed_insult", "a digital gittern": None}
+    for text, finding in expected.items():
+        found = [f for f, on in zip(toxicity.FINDINGS, grammar.findings(text), strict=True) if on]
+        assert found == ([finding] if finding else []), text
+
+
 def test_threats_count_without_an_insult(spark):
     # Made-up texts. The same words are a threat only when they are aimed at someone.
     kinds = [("you I will kill", 1), ("to kill time I will ask you", 0), ("a quiet day", 0)]
