@@ -20,10 +20,12 @@ from examforge.llm.common import WORD_BREAKS, checkpointed, documents, texts
 SYMBOLS = b"#*$%&|<>"
 SIGNS = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 ODD_END = re.compile(rb"[!-/:-@\[-`{-~][!#$%&*+|<>=@^~\-/][ \t-\r]")
+#: A word without any letter or digit, such as what separates the entries of a menu.
+BARE_SIGNS = re.compile(rb"(?<![!-~\x80-\xff])[!-/:-@\[-`{-~]+(?![!-~\x80-\xff])")
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-RULES = ("prose", "length", "symbols", "letters", "sign_ends", "repeated_lines", "repeated_words", "variety", "capitals")
+RULES = ("prose", "length", "symbols", "letters", "bare_signs", "sign_ends", "repeated_lines", "repeated_words", "variety", "capitals")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
-          "n_distinct_words", "n_letters", "n_sign_ends")
+          "n_distinct_words", "n_letters", "n_sign_ends", "n_bare_signs")
 
 
 def repeated_lines(data: bytes) -> int:
@@ -65,7 +67,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
     return (len(words), len(text) - count(WORD_BREAKS), count(SYMBOLS), repeated_lines(data),
             repeated_words(words), data.count(b"\n") + 1, count(CAPITALS), len(set(words)),
-            len(text) - count(WORD_BREAKS) - count(SIGNS), sign_ends(data))
+            len(text) - count(WORD_BREAKS) - count(SIGNS), sign_ends(data), len(BARE_SIGNS.findall(data)))
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
@@ -103,6 +105,7 @@ def votes(counts: DataFrame) -> DataFrame:
         "length": bad(F.col("n_words") < 20),
         "symbols": bad(per_word("n_symbols") > 0.1),
         "letters": bad(letters < 0.85),
+        "bare_signs": bad(per_word("n_bare_signs") > 0.1),
         "sign_ends": bad(per_word("n_sign_ends") > 0.15),
         "repeated_lines": bad((F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") > 0.3 * F.col("n_lines"))),
         "repeated_words": bad(per_word("n_repeat_words") > 0.3),

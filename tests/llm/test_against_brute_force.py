@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from examforge.llm import (decontamination, jaccard_join, label_model, language_id, quality_rules, repeated_text,
-                           secret_scan, tokenizer, toxicity, url_filter)
+from examforge.llm import (decontamination, jaccard_join, label_model, language_id, quality_classifier, quality_rules,
+                           repeated_text, secret_scan, tokenizer, toxicity, url_filter)
 from examforge.llm.common import components, documents, labels
 
 
@@ -280,6 +280,13 @@ def test_threats_count_without_an_insult(spark):
     assert {r.doc_id: (r.findings, r.predicted) for r in found} == {0: (["aimed_threat"], 1), 1: (["threat"], 0), 2: ([], 0)}
 
 
+def test_the_classifier_rejects_bad_texts_and_keeps_good_ones(spark, data_root):
+    found = quality_classifier.run_quality_classifier(spark, f"{data_root}/sf0.1").join(
+        labels(spark, f"{data_root}/sf0.1"), "doc_id").where("quality is not null").toPandas()
+    assert found.loc[found["quality"] == 0, "kept"].mean() < 0.1
+    assert found.loc[found["quality"] == 1, "kept"].mean() > 0.99
+
+
 def test_quality_of_labelled_texts(spark, data_root):
     found = quality_rules.run_quality_rules(spark, f"{data_root}/sf0.01").join(
         labels(spark, f"{data_root}/sf0.01"), "doc_id").where("not base_failed").toPandas()
