@@ -91,6 +91,20 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _with_least(edges: DataFrame, count: int) -> DataFrame:
+    """``edges`` (a, b) with ``m``, the smallest b of each a.
+
+    A node with very many edges would put them all into one task. The smallest neighbours of
+    such nodes are broadcast instead, at most 100,000 rows, and their edges stay spread.
+    """
+    low = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    busy = low.where(F.col("n") > max(1000, count // 100_000)).select("a", F.col("m").alias("top"))
+    spread = (edges.join(F.broadcast(busy), "a", "left").withColumn("open", F.col("top").isNull())
+              .withColumn("spot", F.when(F.col("open"), F.col("a")).otherwise(F.xxhash64("b"))))
+    rest = low.select(F.col("a").alias("spot"), F.lit(True).alias("open"), "m")
+    return spread.join(rest, ["spot", "open"], "left").select("a", "b", F.coalesce("top", "m").alias("m"))
+
+
 def components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     """Connected components: (node, component), the component being its smallest node.
 
@@ -104,12 +118,10 @@ def components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     for _ in range(rounds):
         # Larger neighbours move to the smallest neighbour (large star).
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.join(low, "a").where("b > a")
+        large = (_with_least(both, 2 * state[0]).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
         # Smaller neighbours, and the node itself, move to the smallest one (small star).
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(low, "a")
+        small = (_with_least(large, 2 * state[0])
                  .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a > b").distinct())

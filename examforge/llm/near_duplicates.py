@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from examforge.llm.common import (BASE, checkpointed, components, documents, maybe_member, membership_bits, mixed, powers,
                                   shingle_set, texts)
+from examforge.operators.joins import bounded_broadcast
 
 #: Hashes in a band, and bands.
 ROWS, BANDS = 5, 36
@@ -220,8 +221,10 @@ def exact_links(dealt: DataFrame, docs: DataFrame, words: int, percent: int) ->
 
 def cluster_links(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component): the groups that links form within the candidate ``clusters``."""
-    tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = checkpointed(clusters.join(tiles, "component")
+    tiles = checkpointed(clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+                         .where("tiles > 1"))
+    dealt = checkpointed(clusters.join(bounded_broadcast(tiles), "component", "left")
+                         .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
                          .withColumn("i", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")))
     # The first document of a cluster is in all of its blocks and ties them together.
     everywhere = F.when(F.col("node") == F.col("component"), F.expr("sequence(0, tiles - 1)")).otherwise(F.array("i"))
@@ -234,10 +237,10 @@ def cluster_links(clusters: DataFrame, docs: DataFrame, words: int, percent: int
     # What is not in the main group of a large cluster meets all of its other blocks.
     known = checkpointed(large.join(groups.withColumnRenamed("component", "known"), "node", "left")
                          .withColumn("known", F.coalesce("known", "node")))
-    main = (known.groupBy("component", "known").count().groupBy("component")
+    main = checkpointed(known.groupBy("component", "known").count().groupBy("component")
             .agg(F.max_by("known", F.struct("count", "known")).alias("main"), F.sum("count").alias("n"), F.max("count").alias("most"))
             .where("most < n").withColumn("strays", F.ceil((F.col("n") - F.col("most")) / TILE).cast("int")))
-    open_ = known.join(main, "component")
+    open_ = known.join(bounded_broadcast(main), "component")
     j = F.pmod(F.xxhash64("node", F.lit(1)), F.col("strays")).cast("int")
     members = open_.select("node", "component", "i", F.explode(F.expr("sequence(0, strays - 1)")).alias("j"), "known")
     strays = open_.where("known != main").select("node", "component", F.explode(F.expr("sequence(0, tiles - 1)")).alias("i"),
