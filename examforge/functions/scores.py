@@ -18,8 +18,13 @@ def _dot_decimal(c: Column | str) -> Column:
 
 
 def parse_score_double(c: Column | str) -> Column:
-    """A score as a double, ',' accepted as decimal mark; NULL when it does not read as a number."""
-    return _dot_decimal(c).try_cast("double")
+    """A score as a double, ',' accepted as decimal mark; NULL when it does not read as a number.
+
+    A cast to double alone would also read words such as NaN and a number with a type letter
+    (500d); a cast to decimal takes digits only.
+    """
+    text = _dot_decimal(c)
+    return F.when(text.try_cast("decimal(38,10)").isNotNull(), text.try_cast("double"))
 
 
 def parse_score_decimal(c: Column | str, precision: int = 5, scale: int = 1) -> Column:

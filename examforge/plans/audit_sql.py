@@ -169,11 +169,17 @@ FROM new_codes n FULL OUTER JOIN old_codes o
 WHERE o.Valor IS NULL OR n.Valor IS NULL OR n.Desc_Valor IS DISTINCT FROM o.Desc_Valor""")
 
 CODEBOOK_CONFLICT_AUDIT_SQL = with_star("""
-SELECT Ano, Nome_Var, Valor, list_sort(list(DISTINCT Desc_Valor) FILTER (WHERE Desc_Valor IS NOT NULL)) AS labels,
-       first(Desc_Valor ORDER BY row_num) AS first_label
-FROM kept_entries
-GROUP BY workbook, Ano, Nome_Var, Valor
-HAVING count(DISTINCT Desc_Valor) > 1""")
+SELECT Ano, Nome_Var, Valor, 'conflict' AS kind, list_sort(list(DISTINCT Desc_Valor)) AS labels,
+       arg_min(Desc_Valor, row_num) AS first_label
+FROM kept_entries WHERE Desc_Valor IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT Desc_Valor) > 1
+UNION ALL
+SELECT n.Ano, n.Nome_Var, n.Valor, 'changed', list_sort([n.label, o.label]), n.label
+FROM (SELECT Ano, Nome_Var, Valor, arg_min(Desc_Valor, row_num) AS label
+      FROM kept_entries WHERE Desc_Valor IS NOT NULL GROUP BY ALL) n
+JOIN (SELECT Ano, Nome_Var, Valor, arg_min(Desc_Valor, row_num) AS label
+      FROM kept_entries WHERE Desc_Valor IS NOT NULL GROUP BY ALL) o
+  ON n.Ano = o.Ano + 1 AND n.Nome_Var = o.Nome_Var AND n.Valor = o.Valor AND n.label != o.label""")
 
 
 def _too_long(table: str, key: str, col: str, expr: str, width: int, source: str) -> str:

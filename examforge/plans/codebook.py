@@ -81,18 +81,23 @@ def build_codebook(entries: DataFrame) -> DataFrame:
 
 
 def label_conflicts(entries: DataFrame) -> DataFrame:
-    """Codes with more than one distinct label within one workbook.
+    """Codes whose label is not the same everywhere: one row per (Ano, Nome_Var, Valor, kind).
 
-    Columns: workbook, Ano, Nome_Var, Valor, labels (sorted by code point), first_label
-    (the one on the lowest row number, which the codebook keeps).
+    ``conflict``: the year's dictionary gives the code several labels. ``changed``: its label
+    differs from that of the year before. A code's label is the one on the lowest row number,
+    ``first_label``, which the codebook keeps; ``labels`` lists those that differ, by code
+    point. Rows without a label do not count.
     """
-    grouped = entries.groupBy("workbook", "Ano", "Nome_Var", "Valor").agg(
+    codes = entries.where(F.col("Desc_Valor").isNotNull()).groupBy("Ano", "Nome_Var", "Valor").agg(
         F.array_sort(F.collect_set("Desc_Valor")).alias("labels"),
-        F.min(F.struct("row_num", "Desc_Valor")).alias("_first"),
-    )
-    return (grouped.where(F.size("labels") > 1)
-            .select("workbook", "Ano", "Nome_Var", "Valor", "labels",
-                    F.col("_first.Desc_Valor").alias("first_label")))
+        F.min(F.struct("row_num", "Desc_Valor"))["Desc_Valor"].alias("first_label"))
+    before = codes.select((F.col("Ano") + 1).cast("smallint").alias("Ano"), "Nome_Var", "Valor",
+                          F.col("first_label").alias("_before"))
+    changed = codes.join(before, ["Ano", "Nome_Var", "Valor"]).where(F.col("first_label") != F.col("_before"))
+    key = ["Ano", "Nome_Var", "Valor"]
+    return (codes.where(F.size("labels") > 1).select(*key, F.lit("conflict").alias("kind"), "labels", "first_label")
+            .union(changed.select(*key, F.lit("changed").alias("kind"),
+                                  F.array_sort(F.array("first_label", "_before")).alias("labels"), "first_label")))
 
 
 def latest_labels(codebook: DataFrame, variable: str) -> DataFrame:

@@ -23,7 +23,7 @@ def not_absent() -> F.Column:
     return ~F.col("Flag_Falta")
 
 
-def _present_in(fact_subject: str) -> F.Column:
+def present_in(fact_subject: str) -> F.Column:
     """The subject's own attendance rule: attendance code not 0 (essay: status not 4)."""
     if fact_subject == "Redacao":
         return F.col("ID_Status_Redacao") != spec.ABSENT_ESSAY_STATUS
@@ -34,7 +34,7 @@ def _subject_means(present: bool, suffix: str = "") -> list[F.Column]:
     out = []
     for _, subject, _ in spec.SUBJECTS:
         score = F.col(f"Nota_{subject}")
-        value = F.when(_present_in(subject), score) if present else score
+        value = F.when(present_in(subject), score) if present else score
         out.append(safe_mean(value).alias(f"Media_{subject}{suffix}"))
     return out
 

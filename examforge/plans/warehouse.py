@@ -120,8 +120,8 @@ class Warehouse:
         return [prefix + name for name in tables]
 
     def refresh(self) -> DataFrame:
-        """Run every step in order, make the results the current datasets (see
-        ``Datasets.current``), and report the row count of each.
+        """Run every step in order, release the results together (see ``Datasets.release``),
+        and report the row count of each. If a step fails, the previous release stays current.
 
         Order: dictionary, then microdata, then dimensions and fact. Within the microdata
         phase the cleaning and the current-version selection are independent jobs over the
@@ -139,8 +139,7 @@ class Warehouse:
         made["dim_attendance"] = self.dim_attendance()
         made["dim_essay_status"] = self.dim_essay_status()
         made["fact_exam"] = self.fact()
-        for name in REFRESH_DATASETS:
-            self.datasets.publish(name, self.build)
+        self.datasets.publish(dict.fromkeys(REFRESH_DATASETS, self.build))
         counts = [(name, made[name].count()) for name in REFRESH_DATASETS]
         schema = T.StructType([T.StructField("dataset", T.StringType()),
                                T.StructField("rows", T.LongType())])
@@ -152,14 +151,17 @@ class DeliveredWarehouse(Warehouse):
 
     The folder holds the microdata as ``.csv`` files and the dictionaries as ``.xlsx``
     workbooks, named as in the deliveries. Each kind is read once into a raw dataset, which
-    a restarted refresh reuses. A file counts as delivered at its modification time.
+    a restarted refresh reuses. ``manifest`` is the Parquet table of the deliveries, which says
+    when each file was delivered; without it, files count as delivered at their modification time.
     """
 
-    def __init__(self, spark: SparkSession, files_dir: str, datasets: Datasets | None = None):
+    def __init__(self, spark: SparkSession, files_dir: str, datasets: Datasets | None = None,
+                 manifest: str | None = None):
         self.spark = spark
         self.files_dir = files_dir
+        self.manifest = manifest
         self.datasets = datasets or Datasets(spark)
-        self.build = input_fingerprint(spark, [files_dir], "delivered files")
+        self.build = input_fingerprint(spark, [files_dir, *([manifest] if manifest else [])], "delivered files")
         self._made: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -169,7 +171,9 @@ class DeliveredWarehouse(Warehouse):
         return self._dataset(f"raw_{name}", read[name])
 
     def _deliveries(self) -> DataFrame:
-        """One row per CSV file, also for files without lines; their exam year is NULL."""
+        """The manifest, or one row per CSV file, also for files without lines; their exam year is NULL."""
+        if self.manifest:
+            return self.spark.read.parquet(self.manifest)
         files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(self.files_dir)
                  .select(F.col("_metadata.file_name").alias(spec.SOURCE_FILE),
                          F.col("modificationTime").alias("delivered_at")))
@@ -242,9 +246,8 @@ def run_dictionary_variable_catalog(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_codebook_conflict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Codes with more than one distinct label within one workbook."""
-    return (Warehouse(spark, tables_dir).codebook_conflicts()
-            .select("Ano", "Nome_Var", "Valor", "labels", "first_label"))
+    """Codes with several labels within one dictionary, and labels that changed between years."""
+    return Warehouse(spark, tables_dir).codebook_conflicts()
 
 
 __all__ = [name for name in dir() if name.startswith("run_")] + ["Warehouse", "DeliveredWarehouse", "REFRESH_DATASETS"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 EXAM_ROWS = "exam_rows"
 EXAM_DELIVERIES = "exam_deliveries"
 DICTIONARY_SHEETS = "dictionary_sheets"
+DICTIONARY_ARCHIVE = "dictionary_archive"  # earlier editions' dictionaries; only histories read it
 RAW_TABLES = [EXAM_ROWS, EXAM_DELIVERIES, DICTIONARY_SHEETS]
 
 

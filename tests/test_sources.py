@@ -100,13 +100,41 @@ def test_jdbc_reload_is_idempotent_and_append_adds(spark):
 def test_the_current_version_is_the_published_one(spark, scratch):
     data = Datasets(spark, scratch)
     data.write(spark.range(3), "numbers", "old")
-    data.publish("numbers", "old")
+    with pytest.raises(FileNotFoundError):
+        data.current("numbers")
+    data.publish({"numbers": "old"})
     data.write(spark.range(5), "numbers", "new")
     assert data.current("numbers").count() == 3  # written, but not yet published
-    data.publish("numbers", "new")
+    data.publish({"numbers": "new"})
     assert data.current("numbers").count() == 5
     with pytest.raises(FileNotFoundError):
-        data.publish("numbers", "never written")
+        data.publish({"numbers": "never written"})
+
+
+def test_datasets_of_a_release_change_together(spark, scratch):
+    data = Datasets(spark, scratch)
+    for build, rows in (("old", 3), ("new", 5)):
+        data.write(spark.range(rows), "a", build)
+    data.write(spark.range(3), "b", "old")
+    old = data.publish({"a": "old", "b": "old"})
+    with pytest.raises(FileNotFoundError):
+        data.publish({"a": "new", "b": "new"})  # b is not written yet
+    assert [data.current(name).count() for name in "ab"] == [3, 3]
+    data.write(spark.range(5), "b", "new")
+    data.publish({"a": "new", "b": "new"})
+    assert [old.read(name).count() for name in "ab"] == [3, 3]  # a reader keeps its release
+    assert [data.current(name).count() for name in "ab"] == [5, 5]
+    # Another run's folders are named, not deleted; one's own are deleted.
+    assert sorted(Datasets(spark, scratch).retire(old)) == sorted(old.folders.values())
+    assert data.retire(old) == [] and not os.path.exists(old.folders["a"])
+    assert [data.current(name).count() for name in "ab"] == [5, 5]
+
+
+def test_a_partitioned_dataset_may_be_empty(spark, scratch):
+    rows = spark.range(5).selectExpr("id", "'x' AS part").where("id > 9")
+    data = Datasets(spark, scratch)
+    assert data.materialize("parts", "1", lambda: rows, ["part"]).dtypes == rows.dtypes
+    assert Datasets(spark, scratch).read("parts", "1").count() == 0
 
 
 def test_datasets_commit_and_reuse(spark, scratch):
