@@ -17,7 +17,7 @@ from examforge.llm.common import checkpointed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Copies of each listed URL in the exact join, so that one very common URL is spread.
-SPREAD = 16
+SPREAD = 8
 
 
 class Rule(NamedTuple):
@@ -84,17 +84,15 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = RUL
         listed.select(canonical(host_of(F.col("url")), path_of(F.col("url"))).alias("listed_address"))
         .where("listed_address != ''").distinct().withColumn("h", F.xxhash64("listed_address")))
     passed = bloom.possible(judged.withColumn("h", F.xxhash64("address")), "h", bloom.build(addresses, "h"))
-    # Rows that the Bloom filter rejects keep no address, so they cannot match.
-    passed = (passed.withColumn("address", F.when(F.col("bloom_hit"), F.col("address")))
-              .withColumn("salt", F.pmod(F.xxhash64("page_id", "h"), F.lit(SPREAD))))
-    exact = addresses.select("listed_address", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("listed_salt"))
-    # The null addresses are dealt by page instead of all going to one task.
-    key = F.coalesce(F.col("address"), F.concat(F.lit("\n"), F.col("page_id").cast("string"), F.col("h").cast("string")))
-    found = passed.join(exact, (key == F.col("listed_address")) & (F.col("salt") == F.col("listed_salt")), "left")
-    hit = F.col("listed_address").isNotNull()
-    return found.select("page_id", "host", "path", "rule",
-                        F.coalesce("by_rule", F.when(hit, "block").otherwise("allow")).alias("verdict"),
-                        hit.alias("listed"))
+    # Only possible hits meet the exact list. All other rows stay where they were read.
+    exact = addresses.select(F.col("listed_address").alias("address"), F.lit(True).alias("listed"),
+                             F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
+    possible = (passed.where("bloom_hit").withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int"))
+                .join(exact.hint("shuffle_hash"), ["address", "salt"], "left").withColumn("listed", F.coalesce("listed", F.lit(False))))
+    columns = ["page_id", "host", "path", "rule", "by_rule", "listed"]
+    found = possible.select(*columns).union(passed.where("not bloom_hit").withColumn("listed", F.lit(False)).select(*columns))
+    return found.select("page_id", "host", "path", "rule", F.coalesce(
+        "by_rule", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")
 
 
 def pages_on_listed_hosts(pages: DataFrame, terms: Sequence[str] = LISTED_TERMS,
