@@ -10,6 +10,8 @@ an earlier (or a later) position. Only passages of a given length or more matter
    more than once repeat everywhere. Counting decides both.
 3. What is left are the edges of repeated passages. Their bytes meet by bucket, are put in
    suffix order, and the arrays give the windows that occur earlier or later.
+4. A passage that very many documents hold would fill one bucket with its edges. There the
+   windows are counted by their hashes instead, which takes time in proportion to the edges.
 """
 
 from __future__ import annotations
@@ -19,18 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examforge.llm.common import (INVERSE, checkpointed, documents, maybe_member, membership_bits, mixed, powers,
                                   prefix_hashes)
+from examforge.operators.joins import bounded_broadcast
 
 #: Bytes of the grams whose smallest hash names a window.
 GRAM = 64
 #: Windows in one stretch at most; longer ones are cut.
 STRETCH = 4096
-#: Stretches of one bucket that are compared at once; larger buckets are dealt to several blocks.
-TILE = 800
+#: Stretches of one bucket that are put in suffix order together; those of larger ones are counted by window.
+TILE = 2000
 #: Bytes that are put in suffix order together.
 BLOCK = 1_000_000
 
@@ -88,7 +91,7 @@ def factor_arrays(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
 
 
 def _edges(length: int):
-    """Compares the stretches of whole blocks and yields the repeated spans of the single ones."""
+    """Compares the stretches of whole buckets and yields the repeated spans of the single ones."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows["bytes"].str.len().to_numpy()
         data = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
@@ -108,24 +111,42 @@ def _edges(length: int):
         held: pd.DataFrame | None = None
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            keys = rows[["bucket", "i", "j"]].to_numpy()
-            heads = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)  # where a block starts
+            keys = rows["bucket"].to_numpy()
+            heads = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)  # where a bucket starts
             size, begin = np.append(0, rows["bytes"].str.len().cumsum()), 0
             for head, after in zip(heads, heads[1:], strict=False):
-                # Blocks of one bucket share stretches, which would meet themselves in one comparison.
-                again = head > begin and keys[head, 0] == keys[head - 1, 0]
-                if again or size[after] - size[begin] > BLOCK and head > begin:
+                if size[after] - size[begin] > BLOCK and head > begin:
                     yield compare(rows.iloc[begin:head].reset_index(drop=True))
                     begin = head
             if len(rows) and heads[-1] > begin:
                 yield compare(rows.iloc[begin:heads[-1]].reset_index(drop=True))
-            held = rows.iloc[heads[-1]:] if len(rows) else None  # the last block may go on
+            held = rows.iloc[heads[-1]:] if len(rows) else None  # the last bucket may go on
         if held is not None:
             yield compare(held.reset_index(drop=True))
 
     return run
 
 
+def _counted(parts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end) of the repeated spans in the single ones of ``parts``, by the hashes of their windows."""
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                sums = prefix_hashes(row.bytes)
+                found = mixed((sums[length:] - sums[:-length]) * powers(INVERSE, len(row.bytes))[:len(sums) - length])
+                yield pd.DataFrame({"doc_id": row.doc_id, "stretch": row.start, "single": row.single,
+                                    "at": row.start + np.arange(len(found)), "h": found.view(np.int64)})
+
+    windows = checkpointed(parts.select("doc_id", "start", "single", "bytes").mapInPandas(
+        hashes, "doc_id long, stretch int, single boolean, at int, h long"))
+    often = checkpointed(windows.groupBy("h").count().where("count > 1").select("h"))
+    # Neighbouring windows differ from their place in the order by the same number.
+    order = Window.partitionBy("doc_id", "stretch").orderBy("at")
+    return (windows.where("single").join(bounded_broadcast(often), "h").withColumn("run", F.col("at") - F.row_number().over(order))
+            .groupBy("doc_id", "stretch", "run").agg(F.min("at").alias("start"), (F.max("at") + length).alias("end"))
+            .select("doc_id", "start", "end"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """(doc_id, start, end): bytes of ``docs`` (doc_id, text) in a string of ``length`` that also
     starts elsewhere. Spans of one document may touch or overlap."""
@@ -157,9 +178,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     company = (contents.groupBy("bucket").agg(F.count("*").alias("stretches"), F.min("n").alias("least"),
                                               F.max("inner").alias("inner"))
                .where("least = 1 and (stretches > 1 or inner)")
-               .select("bucket", F.ceil(F.col("stretches") / TILE).cast("int").alias("tiles")))
+               .select("bucket", (F.col("stretches") > TILE).alias("large")))
     wanted = checkpointed(contents.join(company, "bucket").select(
-        "one.*", "bucket", "tiles", (F.col("n") == 1).alias("single")))
+        "one.*", "bucket", "large", (F.col("n") == 1).alias("single")))
     bits = membership_bits(wanted)
 
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,17 +188,18 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             spot = batch["spot"].to_numpy()
             yield batch.loc[(bits[spot // 63] >> (spot % 63)) & 1 == 1, ["doc_id", "text"]].astype({"text": object})
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "bucket", "tiles", "single")).alias("parts"))
-    read = (texts.withColumn("spot", maybe_member()).mapInPandas(likely, "doc_id long, text string")
-            .join(lists.hint("shuffle_hash"), "doc_id")
-            .select("doc_id", F.encode("text", "UTF-8").alias("data"), F.explode("parts").alias("p"))
-            .select("doc_id", "p.*", F.expr("substring(data, p.start + 1, p.size)").alias("bytes")))
-    tile = F.pmod(F.xxhash64("doc_id", "start"), F.col("tiles")).cast("int")
-    dealt = (read.withColumn("tile", tile).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-             .select("doc_id", "start", "bucket", "single", "bytes", F.least("tile", "other").alias("i"),
-                     F.greatest("tile", "other").alias("j")))
-    edges = (dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-             .mapInPandas(_edges(length), "doc_id long, start int, end int"))
+    def read(some: DataFrame) -> DataFrame:
+        lists = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "bucket", "single")).alias("parts"))
+        return (texts.withColumn("spot", maybe_member()).mapInPandas(likely, "doc_id long, text string")
+                .join(lists.hint("shuffle_hash"), "doc_id")
+                .select("doc_id", F.encode("text", "UTF-8").alias("data"), F.explode("parts").alias("p"))
+                .select("doc_id", "p.*", F.expr("substring(data, p.start + 1, p.size)").alias("bytes")))
+
+    edges = (read(wanted.where("not large")).select("doc_id", "start", "bucket", "single", "bytes")
+             .repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_edges(length), "doc_id long, start int, end int"))
+    large = wanted.where("large")
+    if not large.isEmpty():
+        edges = edges.union(_counted(read(large), length))
     return complete.union(edges)
 
 
@@ -225,5 +247,5 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def run_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the passages of 400 bytes that also stand elsewhere."""
-    return remove_repeats(documents(spark, tables_dir))
+    """All documents without the passages of 400 bytes that also stand elsewhere, and whether they had any."""
+    return remove_repeats(documents(spark, tables_dir)).withColumn("has_repeats", F.col("n_removed") > 0)
