@@ -91,6 +91,10 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+#: Edges that one task can hold: about 16 MB. Only beyond them can a single node be too much.
+TASK_EDGES = 1_000_000
+
+
 def _with_least(edges: DataFrame, count: int) -> DataFrame:
     """``edges`` (a, b) with ``m``, the smallest b of each a.
 
@@ -98,6 +102,8 @@ def _with_least(edges: DataFrame, count: int) -> DataFrame:
     such nodes are broadcast instead, at most 100,000 rows, and their edges stay spread.
     """
     low = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    if count <= TASK_EDGES:
+        return edges.join(low.select("a", "m"), "a")
     busy = low.where(F.col("n") > max(1000, count // 100_000)).select("a", F.col("m").alias("top"))
     spread = (edges.join(F.broadcast(busy), "a", "left").withColumn("open", F.col("top").isNull())
               .withColumn("spot", F.when(F.col("open"), F.col("a")).otherwise(F.xxhash64("b"))))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from examforge.llm import (decontamination, jaccard_join, label_model, language_id, quality_classifier, quality_rules,
+from examforge.llm import (common, decontamination, jaccard_join, label_model, language_id, quality_classifier, quality_rules,
                            repeated_text, secret_scan, tokenizer, toxicity, url_filter)
 from examforge.llm.common import components, documents, labels
 
@@ -86,10 +86,13 @@ def test_text_beside_a_common_passage_stays(spark, monkeypatch):
     assert found == dict.fromkeys(range(30), len(passage))
 
 
-def test_components(spark):
+@pytest.mark.parametrize("task_edges", [1_000_000, 0])  # 0: busy nodes are kept apart
+def test_components(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(common, "TASK_EDGES", task_edges)
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7)]
+    edges += [(200, i) for i in range(201, 1500)]  # more than one task takes for a node
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {i: 1 for i in range(1, 41)} | dict.fromkeys((90, 95, 100), 90)
+    assert found == {i: 1 for i in range(1, 41)} | dict.fromkeys((90, 95, 100), 90) | dict.fromkeys(range(200, 1500), 200)
 
 
 def test_tokenizer(spark, data_root):
