@@ -18,6 +18,7 @@ import hashlib
 import json
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, normalizers
 
 from examforge.llm.common import documents, texts
 
@@ -160,6 +162,25 @@ class MergeAutomaton:
         return " ".join(self.labels[i] for i in ids)
 
 
+def ranges(characters: str) -> str:
+    """The inside of a pattern's set that holds ``characters`` (sorted)."""
+    codes = np.array([*map(ord, characters)])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs if len(run))
+
+
+def newer_letters() -> tuple[str, str]:
+    """Letters and digits that Python's character tables lack, and those of them that vocabularies lack too.
+
+    Vocabularies are read by the character tables of the tokenizers library, which belong to
+    another release of Unicode than Python's and those of ``regex``.
+    """
+    unassigned = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn"]
+    newer = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(unassigned)))
+    known = normalizers.Replace(Regex(r"[^\p{L}\p{N}]+"), "").normalize_str(newer)
+    return newer, "".join(sorted(set(newer) - set(known)))
+
+
 class TextCodec:
     """Splits whole texts as the vocabulary file says, and encodes and decodes them."""
 
@@ -174,7 +195,13 @@ class TextCodec:
         if kinds != ["NFC", "Replace", "Lowercase"] or model["end_of_word_suffix"] != END or not split["invert"]:
             raise ValueError(f"{path} is not a lower-casing word-end vocabulary")
         self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]])
-        self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
+        newer, unknown = newer_letters()
+        pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        if unknown:  # every set of characters leaves them out
+            pattern = pattern.replace("]", f"--[{ranges(unknown)}]]")
+        self.words = regex.compile(pattern, regex.VERSION1).findall
+        self.newer = regex.compile(f"[{ranges(newer)}]").search if newer else lambda chunk: None
+        self.normalize_newer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.packed = [i.to_bytes(4, "little") for i in range(1 + max(len(self.automaton.labels), *self.special.values()))]
@@ -182,7 +209,8 @@ class TextCodec:
 
     def _code(self, chunk: str) -> tuple[bytes, str]:
         """Ids (little-endian, 32 bits each) and labels of the words in one stretch of text."""
-        words = (chunk,) if chunk.isalpha() else self.words(chunk)
+        plain = chunk if chunk.isascii() or not self.newer(chunk) else self.normalize_newer(chunk)
+        words = (plain,) if plain.isalpha() else self.words(plain)
         ids = [i for word in words for i in self.automaton.encode(word.encode("utf-8", "surrogatepass"))]
         if len(self.codes) >= self.WORDS:
             self.codes.clear()

@@ -99,6 +99,8 @@ def test_tokenizer(spark, data_root):
     texts = [r.text for r in documents(spark, f"{data_root}/sf0.001").limit(60).collect()]
     texts += ["", "Hello  WORLD don't we'll 123 4x!!! <|endoftext|> aaaa AAAAAAA", "ΑΣ ΣΣ ς İstanbul ß é é 日本語 \u0001 a\x1cb",
               "🤷‍♂️ ♥ a　b <|startoftext|>x", "²½Ⅷ٣ a_b 's''s", "x" * 3000]
+    # Letters of newer releases of Unicode than Python's, between and beside ordinary ones.
+    texts += [f"a{c}b {c}1" for c in "".join(tokenizer.newer_letters())[::50]] + ["\u1c89x \ua7cb \ua7ce \U000105d2\u0307"]
     library = Tokenizer.from_file(tokenizer.default_vocabulary())
     codec = tokenizer.TextCodec(tokenizer.default_vocabulary())
     for text in texts:
