@@ -113,3 +113,16 @@ def test_refresh_restarted_after_a_stop_reuses_finished_steps(spark):
     assert counts == {r["dataset"]: r["rows"] for r in fresh.refresh().collect()}
     assert resumed.datasets.committed_path("codebook", resumed.build) == codebook_path
     assert resumed.fact().exceptAll(fresh.fact()).count() == 0
+
+
+def test_merge_touches_only_the_years_of_the_delivery(spark):
+    w = Warehouse(spark, data_dir("sf0.001"))
+    fact, key_map = incremental.fact_as_of_due_date(w)
+    lines, deliveries = w.raw(EXAM_ROWS), w.raw(EXAM_DELIVERIES)
+    year = fact.agg({"Ano": "max"}).first()[0]
+    rows, years, _ = incremental.merge_years(fact, key_map, lines.where(f"NU_ANO = '{year}'"), deliveries)
+    assert years == [year]
+    before = fact.where(F.col("Ano") == year)
+    assert rows.where(F.col("Ano") != year).isEmpty() and rows.count() >= before.count()
+    whole, _ = incremental.merge_deliveries(fact, key_map, lines.where(f"NU_ANO = '{year}'"), deliveries)
+    assert whole.count() == fact.count() - before.count() + rows.count()
