@@ -15,6 +15,7 @@ from examforge.operators.joins import join_on_key_map
 from examforge.operators.ordering import dense_key, forward_fill
 from examforge.operators.ranking import (exact_stratified_sample, nearest_rank_quantiles,
                                          percent_below, percent_below_many, strict_rank)
+from examforge.operators.versions import repeated_keys, split_repeated
 
 
 def test_dense_key_orders_by_code_point_and_is_dense(spark):
@@ -162,3 +163,12 @@ def test_dimension_join_salted_path_matches_broadcast(spark):
     finally:
         joins.is_small = original
     assert salted == broadcast and len(salted) == 302
+
+
+def test_only_repeated_keys_are_compared(spark):
+    rows = [(i, "a", 0) for i in range(1000)] + [(7, "a", 1), (None, "a", 0), (None, "a", 1), (8, None, 0)]
+    df = spark.createDataFrame(rows, "id int, part string, version int")
+    known = repeated_keys(df, ["id", "part"]).localCheckpoint()
+    once, repeated = split_repeated(df, ["id", "part"], known)
+    assert sorted((r.id or -1, r.version) for r in repeated.collect()) == [(-1, 0), (-1, 1), (7, 0), (7, 1)]
+    assert once.count() == 1000
