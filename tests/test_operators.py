@@ -58,12 +58,24 @@ def test_any_flag_skips_unknowns(spark):
 def test_key_map_join_treats_null_and_blank_alike_and_salts(spark):
     rows = spark.createDataFrame([("1", None), ("1", ""), ("2", "x"), ("1", None)], "a string, b string")
     key_map = spark.createDataFrame([("1", "", 10), ("2", "x", 20)], "a string, b string, id int")
-    for bound in (10, 0):  # broadcast, then the salted shuffle path
+    for bound in (10, 0):  # broadcast, then the shuffle path
         got = sorted(r["id"] for r in join_on_key_map(rows, key_map, ["a", "b"], "id",
                                                       max_broadcast_rows=bound).collect())
         assert got == [10, 10, 10, 20]
 
 
+def test_large_key_map_is_exchanged_once_and_without_its_values(spark, capsys):
+    rows = spark.createDataFrame([("x", ""), (None, "x"), ("x", None), ("", "")], "a string, b string")
+    key_map = spark.createDataFrame([("x", "", 1), ("", "x", 2), ("", "", 3)], "a string, b string, id int")
+    joined = join_on_key_map(rows, key_map, ["a", "b"], "id", max_broadcast_rows=0).select("id")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert sorted(r["id"] for r in joined.collect()) == [1, 1, 2, 3]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and "explode" not in plan
+    assert not any(f"{c}#" in line for line in exchanges for c in ("_k0", "_k1"))
+
+
 def _rows(seed=3, n=400):
     rnd = random.Random(seed)
     return [(rnd.choice(["g1", "g2", "g3", None]), rnd.choice([None] + [x / 2 for x in range(30)]),
