@@ -76,6 +76,19 @@ def test_large_key_map_is_exchanged_once_and_without_its_values(spark, capsys):
     assert not any(f"{c}#" in line for line in exchanges for c in ("_k0", "_k1"))
 
 
+def test_frequent_keys_of_a_large_key_map_are_broadcast(spark, capsys):
+    values = ["often"] * 5 + [None, ""] * 2 + ["once", "twice", "twice"]
+    rows = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "n int, a string")
+    key_map = spark.createDataFrame([("often", 1), ("", 2), ("twice", 3), ("once", 4), ("unused", 5)], "a string, id int")
+    ids = {"often": 1, None: 2, "": 2, "twice": 3, "once": 4}
+    for bound in (1, 2, 3, 4):
+        joined = join_on_key_map(rows, key_map, ["a"], "id", max_broadcast_rows=bound)
+        assert sorted(tuple(r) for r in joined.select("n", "id").collect()) == [(n, ids[v]) for n, v in enumerate(values)]
+        assert joined.columns == ["n", "a", "id"]
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def _rows(seed=3, n=400):
     rnd = random.Random(seed)
     return [(rnd.choice(["g1", "g2", "g3", None]), rnd.choice([None] + [x / 2 for x in range(30)]),
